@@ -83,6 +83,22 @@ RESTOCK_FIELDS = [
 RESTOCK_REQUIRED = RESTOCK_COLUMNS
 
 
+def read_fields(df: DataFrame, obj: Column, fields, required: list[str], keep: list[str]) -> DataFrame:
+    """Typed payload fields of a VARIANT object column, plus the ``keep`` columns and ``_valid``.
+
+    Shared by message decoding and by loading export files, so both apply
+    the same field rules.
+    """
+    names = [name for name, _, _ in fields]
+    pulled = df.select(*keep, *[field(obj, n).alias(f"_f_{n}") for n in names])
+    typed_cols = [(reader(_f(name), dtype) if dtype else reader(_f(name))).alias(name)
+                  for name, reader, dtype in fields]
+    valid = F.lit(True)
+    for name in required:
+        valid = valid & F.col(name).isNotNull()
+    return pulled.select(*keep, *typed_cols).withColumn("_valid", valid)
+
+
 def _typed(messages: DataFrame, fields, required: list[str]) -> DataFrame:
     """All messages with typed fields and a ``_valid`` flag (no de-duplication yet).
 

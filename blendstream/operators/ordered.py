@@ -62,3 +62,42 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k
     return survivors.withColumn(rank_name, F.row_number().over(final)) \
         .where(F.col(rank_name) <= k).drop("_salt", "_r") \
         .withColumn(rank_name, F.col(rank_name).cast("int"))
+
+
+def running_sum_in_order(df: DataFrame, order_col: str, value: Column, name: str,
+                         block_size: int = 100_000) -> DataFrame:
+    """Running sum of ``value`` over the whole table in ascending ``order_col`` (unique, integral).
+
+    Two-level: totals per block of ``block_size`` consecutive keys are summed
+    over the small table of blocks, then added to the running sum inside
+    each block.
+    """
+    blocked = df.withColumn("_v", value).withColumn(
+        "_blk", F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint"))
+    totals = blocked.groupBy("_blk").agg(F.sum("_v").alias("_t"))
+    carry = totals.select("_blk", F.coalesce(
+        F.sum("_t").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_before"))
+    inside = Window.partitionBy("_blk").orderBy(order_col) \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return blocked.join(carry, "_blk") \
+        .withColumn(name, F.col("_before") + F.sum("_v").over(inside)) \
+        .drop("_v", "_blk", "_before")
+
+
+def neighbours_in_order(df: DataFrame, order_col: str, block_size: int = 100_000) -> DataFrame:
+    """Add ``_prev`` and ``_next``: the previous and next value of a unique, integral ``order_col``.
+
+    Two-level, like :func:`running_sum_in_order`: the neighbour across a block
+    edge comes from the small table of block minima and maxima.
+    """
+    blocked = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block_size)).cast("bigint"))
+    edges = blocked.groupBy("_blk").agg(F.min(order_col).alias("_lo"), F.max(order_col).alias("_hi"))
+    over = Window.orderBy("_blk")
+    edges = edges.select("_blk", F.lag("_hi").over(over).alias("_prev_hi"),
+                         F.lead("_lo").over(over).alias("_next_lo"))
+    inside = Window.partitionBy("_blk").orderBy(order_col)
+    return blocked.join(edges, "_blk") \
+        .withColumn("_prev", F.coalesce(F.lag(order_col).over(inside), F.col("_prev_hi"))) \
+        .withColumn("_next", F.coalesce(F.lead(order_col).over(inside), F.col("_next_lo"))) \
+        .drop("_blk", "_prev_hi", "_next_lo")

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blendstream.operators import baskets, decode, delivery, inventory, pricing, reports, versions, windows
+from blendstream.operators import (
+    baskets, catalog, decode, delivery, encode, generate, inventory, pricing, reports, versions, windows,
+)
 from blendstream.plans import tables as t
+from blendstream.sources import exports, topics
 from blendstream.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS
 
 
@@ -258,3 +261,129 @@ def restock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Reported against replayed restocks per product."""
     derived = inventory.restock_events(_ledger(spark, folder)[0])
     return inventory.restock_reconciliation(t.restocks(spark, folder), derived)
+
+
+# Catalog file ------------------------------------------------------------------------
+
+def _catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return t.read_table(spark, folder, "catalog_rows")
+
+
+def catalog_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product lines of the catalog file as typed products."""
+    return catalog.catalog_products(_catalog_rows(spark, folder))
+
+
+def catalog_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog lines that are not products."""
+    return catalog.catalog_rejects(_catalog_rows(spark, folder))
+
+
+def propensity_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputed purchase weights and cumulative bounds, checked against the stored ones."""
+    return catalog.propensity_ranges(_catalog_rows(spark, folder))
+
+
+def nearest_propensity_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Every propensity draw with the product of the nearest bound."""
+    return catalog.nearest_propensity_lookup(catalog_products(spark, folder))
+
+
+def publish_catalog_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One products-topic message per catalog product line."""
+    products = catalog_products(spark, folder)
+    return encode.encode_product_messages(products)
+
+
+# Wire formats ------------------------------------------------------------------------
+
+def encode_purchase_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded purchase lines written back as JSON messages."""
+    return encode.encode_purchase_messages(t.purchases(spark, folder))
+
+
+def load_purchase_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase lines of the valid saved export files."""
+    return exports.load_purchase_exports(t.read_table(spark, folder, "purchase_exports"))
+
+
+def topic_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """All three topics as one feed of JSON-object messages."""
+    return topics.topic_feed(t.product_messages(spark, folder), t.purchase_messages(spark, folder),
+                             t.restock_messages(spark, folder))
+
+
+# Synthetic sales ---------------------------------------------------------------------
+
+# Generated transactions per catalog product line: the generated data set
+# grows with the catalog it is drawn from.
+TRANSACTIONS_PER_PRODUCT_LINE = 1000
+
+
+def _model(spark: SparkSession, folder: str) -> tuple[generate.SalesModel, DataFrame]:
+    products = catalog_products(spark, folder)
+    n = TRANSACTIONS_PER_PRODUCT_LINE * max(products.count(), 1)
+    return generate.SalesModel(n=n), products
+
+
+def generate_transaction_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible timeline of transactions."""
+    model, _ = _model(spark, folder)
+    return generate.transaction_timeline(spark, model)
+
+
+def assign_transaction_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible, hash-like id per generated transaction."""
+    model, _ = _model(spark, folder)
+    return generate.assign_transaction_ids(generate.transaction_timeline(spark, model), model)
+
+
+def sample_memberships(spark: SparkSession, folder: str) -> DataFrame:
+    """Club membership per generated transaction."""
+    model, _ = _model(spark, folder)
+    return generate.sample_memberships(generate.transaction_timeline(spark, model), model)
+
+
+def expand_baskets(spark: SparkSession, folder: str) -> DataFrame:
+    """Generated transactions expanded into 1-3 lines."""
+    model, _ = _model(spark, folder)
+    return generate.expand_baskets(generate.transaction_timeline(spark, model), model)
+
+
+def _lines(spark: SparkSession, folder: str):
+    model, products = _model(spark, folder)
+    return generate.expand_baskets(generate.transaction_timeline(spark, model), model), products, model
+
+
+def sample_quantities(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per generated line."""
+    lines, _, model = _lines(spark, folder)
+    return generate.sample_quantities(lines, model).select("txn_index", "line_no", "quantity")
+
+
+def sample_products_nearest(spark: SparkSession, folder: str) -> DataFrame:
+    """A product per generated line by nearest propensity bound."""
+    lines, products, model = _lines(spark, folder)
+    return generate.sample_products(lines, products, model, "nearest") \
+        .select("txn_index", "line_no", "draw", "product_id")
+
+
+def sample_products_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """A product per generated line in proportion to its weight."""
+    lines, products, model = _lines(spark, folder)
+    return generate.sample_products(lines, products, model, "cumulative") \
+        .select("txn_index", "line_no", "draw", "product_id")
+
+
+def sample_supplements(spark: SparkSession, folder: str) -> DataFrame:
+    """Supplements per generated line."""
+    lines, products, model = _lines(spark, folder)
+    picked = generate.sample_products(lines, products, model, "nearest")
+    return generate.sample_supplements(picked, model).select(
+        "txn_index", "line_no", "product_id", "add_supplements", "supplement_price")
+
+
+def generate_sales_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible batch of priced purchase lines from the catalog."""
+    model, products = _model(spark, folder)
+    return generate.generate_purchases(spark, products, model).drop("txn_index", "line_no")
