@@ -116,13 +116,14 @@ def _typed(messages: DataFrame, fields, required: list[str]) -> DataFrame:
 
 
 def _decoded(messages: DataFrame, fields, required: list[str], columns: list[str],
-             keep_timestamp: bool) -> DataFrame:
+             keep_timestamp: bool, watermark: tuple[str, str] | None = None) -> DataFrame:
     # De-duplicate before filtering: a filter on the validity flag above the
     # aggregate cannot be pushed under the JSON projection, so the payload is
     # parsed once per row and never re-parsed inside the filter.
-    extra = ["timestamp"] if keep_timestamp else []
-    typed = _typed(messages, fields, required).select(*COORDINATES, *extra, *columns, "_valid")
-    return distinct_messages(typed).where(F.col("_valid")).drop("_valid")
+    typed = _typed(messages, fields, required).select(*COORDINATES, "timestamp", *columns, "_valid")
+    deduped = distinct_messages(typed, watermark=watermark) if watermark else distinct_messages(typed)
+    out = deduped.where(F.col("_valid")).drop("_valid")
+    return out if keep_timestamp else out.drop("timestamp")
 
 
 def _rejected(messages: DataFrame, fields, required: list[str]) -> DataFrame:
@@ -132,16 +133,20 @@ def _rejected(messages: DataFrame, fields, required: list[str]) -> DataFrame:
         .where(~F.col("_valid")).drop("_valid")
 
 
-def decode_purchases(messages: DataFrame, keep_timestamp: bool = False) -> DataFrame:
+def decode_purchases(messages: DataFrame, keep_timestamp: bool = False,
+                     watermark: tuple[str, str] | None = None) -> DataFrame:
     """Valid purchase lines, one per distinct message, typed by the purchase schema.
 
     Required: ``transaction_time`` (time text), ``transaction_id`` and
     ``product_id`` (strings), ``price`` and ``total_purchase`` (numbers),
     ``quantity`` (integer).  The membership and supplement fields stay null
     when null, absent or of another kind.  Unknown fields are ignored.
-    ``keep_timestamp`` also keeps the broker ``timestamp``.
+    ``keep_timestamp`` also keeps the broker ``timestamp``.  For streams,
+    ``watermark`` (column, delay) replaces the default broker-time watermark
+    that bounds de-duplication state, e.g. ``("transaction_time", "10 minutes")``.
     """
-    return _decoded(messages, PURCHASE_FIELDS, PURCHASE_REQUIRED, PURCHASE_COLUMNS, keep_timestamp)
+    return _decoded(messages, PURCHASE_FIELDS, PURCHASE_REQUIRED, PURCHASE_COLUMNS, keep_timestamp,
+                    watermark)
 
 
 def purchase_rejects(messages: DataFrame) -> DataFrame:

@@ -102,8 +102,25 @@ def stream_topic(spark: SparkSession, source: str | KafkaSource, topics: str | l
     return reader.parquet(folder)
 
 
-def distinct_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """One row per message: landed copies share (partition, offset) and are identical."""
+# How far behind the newest broker timestamp a repeated copy may still arrive
+# in a stream.  Broker timestamps follow arrival order, so this is a bound on
+# redelivery delay, not on event-time lateness.
+REDELIVERY_DELAY = "1 hour"
+
+
+def distinct_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "offset"),
+                      watermark: tuple[str, str] = ("timestamp", REDELIVERY_DELAY)) -> DataFrame:
+    """One row per message: landed copies share (partition, offset) and are identical.
+
+    In a stream the de-duplication state is bounded by a watermark, by
+    default on the broker ``timestamp``: copies share it, so a copy arriving
+    later than the delay is recognised as old and dropped rather than kept
+    forever in state.  A stream may define only one watermark, so a job that
+    needs an event-time watermark passes it here instead.
+    """
+    if messages.isStreaming:
+        column, delay = watermark
+        return messages.withWatermark(column, delay).dropDuplicates(list(keys) + [column])
     return messages.dropDuplicates(list(keys))
 
 
