@@ -141,12 +141,14 @@ def topic_feed(*message_tables: DataFrame) -> DataFrame:
                          text.alias("payload"), payload_object(text).alias("obj"))
     time_field = F.when(F.col("topic") == PURCHASES_TOPIC, field(F.col("obj"), "transaction_time")) \
         .otherwise(field(F.col("obj"), "event_time"))
-    out = parsed.where(F.col("obj").isNotNull()).select(
+    typed = parsed.select(
         "topic", "partition", "offset", "timestamp",
         as_string(field(F.col("obj"), "product_id")).alias("product_id"),
         parse_time_text(as_string(time_field)).alias("event_time"),
-        "payload")
-    return distinct_messages(out, ("topic", "partition", "offset"))
+        "payload", F.col("obj").isNotNull().alias("_is_object"))
+    # Filter after de-duplication, so the filter is not pushed under the parse.
+    return distinct_messages(typed, ("topic", "partition", "offset")) \
+        .where(F.col("_is_object")).drop("_is_object")
 
 
 def to_messages(records: DataFrame, topic: str, value: Column, key: Column | None = None) -> DataFrame:
