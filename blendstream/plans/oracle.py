@@ -24,6 +24,8 @@ def _expand(text: str) -> str:
     body = "\n".join(body_lines).strip()
     if not ctes:
         return body
+    if body.upper().startswith("WITH RECURSIVE "):
+        return "WITH RECURSIVE " + ",\n".join(ctes) + ",\n" + body[len("WITH RECURSIVE "):]
     if body.upper().startswith("WITH "):
         body = body[5:]
         return "WITH " + ",\n".join(ctes) + ",\n" + body
