@@ -39,6 +39,22 @@ def payload_object(text: Column) -> Column:
     return F.when(starts_object & is_single, F.variant_get(wrapped, "$[0]", "variant"))
 
 
+def wrapped_payload(text: Column) -> Column:
+    """The payload parsed as the only element of a JSON array, ``[text]``, as VARIANT."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+
+
+def is_single_object(text: Column, wrapped: Column) -> Column:
+    """True when ``wrapped`` holds exactly one element and the text is a JSON object."""
+    return wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull() \
+        & F.ltrim(text).startswith("{")
+
+
+def wrapped_field(wrapped: Column, name: str) -> Column:
+    """A field of the object inside ``[text]``, as VARIANT (null when absent)."""
+    return F.variant_get(wrapped, f"$[0].{name}", "variant")
+
+
 def field(obj: Column, name: str) -> Column:
     """A field of a VARIANT object, still as VARIANT (null when absent)."""
     return F.variant_get(obj, f"$.{name}", "variant")
@@ -53,26 +69,30 @@ def _is_number(k: Column) -> Column:
     return k.isin(*INTEGER_KINDS) | k.startswith("DECIMAL") | k.isin("DOUBLE", "FLOAT")
 
 
-def as_string(value: Column) -> Column:
-    """Text of a JSON string; null for any other kind."""
-    return F.when(kind(value) == "STRING", F.try_variant_get(value, "$", "string"))
+def as_string(value: Column, k: Column | None = None) -> Column:
+    """Text of a JSON string; null for any other kind.  ``k`` is the value's kind, if known."""
+    k = kind(value) if k is None else k
+    return F.when(k == "STRING", F.try_variant_get(value, "$", "string"))
 
 
-def as_boolean(value: Column) -> Column:
+def as_boolean(value: Column, k: Column | None = None) -> Column:
     """A JSON true/false; null for any other kind."""
-    return F.when(kind(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+    k = kind(value) if k is None else k
+    return F.when(k == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
 
 
-def as_integer(value: Column, dtype: str = "bigint") -> Column:
+def as_integer(value: Column, dtype: str = "bigint", k: Column | None = None) -> Column:
     """A JSON integer (no fraction) that fits ``dtype``; null otherwise."""
-    return F.when(kind(value).isin(*INTEGER_KINDS), F.try_variant_get(value, "$", dtype))
+    k = kind(value) if k is None else k
+    return F.when(k.isin(*INTEGER_KINDS), F.try_variant_get(value, "$", dtype))
 
 
-def as_decimal(value: Column, dtype: str = "decimal(12,2)") -> Column:
+def as_decimal(value: Column, dtype: str = "decimal(12,2)", k: Column | None = None) -> Column:
     """A JSON number as an exact decimal of ``dtype``; null for other kinds."""
-    return F.when(_is_number(kind(value)), F.try_variant_get(value, "$", dtype))
+    k = kind(value) if k is None else k
+    return F.when(_is_number(k), F.try_variant_get(value, "$", dtype))
 
 
-def as_time(value: Column) -> Column:
+def as_time(value: Column, k: Column | None = None) -> Column:
     """A JSON string holding ``yyyy-MM-dd HH:mm:ss[.ffffff]``, read as UTC."""
-    return parse_time_text(as_string(value))
+    return parse_time_text(as_string(value, k))

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blendstream.functions.json import (
-    as_boolean, as_decimal, as_integer, as_string, as_time, field, payload_object, payload_text,
+    as_boolean, as_decimal, as_integer, as_string, as_time, field, is_single_object, kind, payload_text,
+    wrapped_field, wrapped_payload,
 )
 from blendstream.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS, RESTOCK_COLUMNS
 from blendstream.sources.topics import distinct_messages
@@ -24,19 +25,18 @@ from blendstream.sources.topics import distinct_messages
 COORDINATES = ["partition", "offset"]
 
 
-def _with_object(messages: DataFrame) -> DataFrame:
-    return messages.select("topic", "partition", "offset", "timestamp", "value",
-                           payload_object(payload_text(F.col("value"))).alias("_obj"))
+def _f(name: str) -> Column:
+    return F.col(f"_f_{name}")
 
 
-def _with_fields(parsed: DataFrame, names: list[str]) -> DataFrame:
-    """Pull each payload field out of the object once, as its own VARIANT column."""
-    return parsed.select("topic", "partition", "offset", "timestamp", "value",
-                         *[field(F.col("_obj"), n).alias(f"_f_{n}") for n in names])
+def _k(name: str) -> Column:
+    return F.col(f"_k_{name}")
 
 
-def _f(name: str) -> Column:
-    return F.col(f"_f_{name}")
+def _reader(reader, name: str, dtype: str | None) -> Column:
+    if dtype:
+        return reader(_f(name), dtype, k=_k(name))
+    return reader(_f(name), k=_k(name))
 
 
 # Payload fields per topic: (name, reader, Spark type).  Readers check the
@@ -83,36 +83,38 @@ RESTOCK_FIELDS = [
 RESTOCK_REQUIRED = RESTOCK_COLUMNS
 
 
-def read_fields(df: DataFrame, obj: Column, fields, required: list[str], keep: list[str]) -> DataFrame:
-    """Typed payload fields of a VARIANT object column, plus the ``keep`` columns and ``_valid``.
+def read_fields(df: DataFrame, obj: Column, fields, required: list[str], keep: list[str],
+                wrapped: bool = False) -> DataFrame:
+    """Typed payload fields of a VARIANT column, plus the ``keep`` columns and ``_valid``.
 
-    Shared by message decoding and by loading export files, so both apply
-    the same field rules.
+    ``obj`` is a JSON object, or with ``wrapped`` the array ``[object]``.
+    Three projections, so each step runs once per row: pull each field out,
+    find its JSON kind, then convert by kind.  Shared by message decoding and
+    export loading, so both apply the same field rules.
     """
     names = [name for name, _, _ in fields]
-    pulled = df.select(*keep, *[field(obj, n).alias(f"_f_{n}") for n in names])
-    typed_cols = [(reader(_f(name), dtype) if dtype else reader(_f(name))).alias(name)
-                  for name, reader, dtype in fields]
+    get = (lambda n: wrapped_field(obj, n)) if wrapped else (lambda n: field(obj, n))
+    pulled = df.select(*keep, *[get(n).alias(f"_f_{n}") for n in names])
+    kinds = pulled.select(*keep, *[_f(n) for n in names], *[kind(_f(n)).alias(f"_k_{n}") for n in names])
+    typed = kinds.select(*keep, *[_reader(reader, name, dtype).alias(name) for name, reader, dtype in fields])
     valid = F.lit(True)
     for name in required:
         valid = valid & F.col(name).isNotNull()
-    return pulled.select(*keep, *typed_cols).withColumn("_valid", valid)
+    return typed.withColumn("_valid", valid)
 
 
 def _typed(messages: DataFrame, fields, required: list[str]) -> DataFrame:
     """All messages with typed fields and a ``_valid`` flag (no de-duplication yet).
 
-    Three projections: parse the payload once, pull out each field once, then
-    check kinds and convert.
+    The payload is parsed once, as the only element of ``[text]``; a payload
+    that is not exactly one JSON object gets no fields and is invalid.
     """
-    parsed = _with_fields(_with_object(messages), [name for name, _, _ in fields])
-    typed_cols = [(reader(_f(name), dtype) if dtype else reader(_f(name))).alias(name)
-                  for name, reader, dtype in fields]
-    typed = parsed.select("topic", "partition", "offset", "timestamp", "value", *typed_cols)
-    valid = F.lit(True)
-    for name in required:
-        valid = valid & F.col(name).isNotNull()
-    return typed.withColumn("_valid", valid)
+    cols = ["topic", "partition", "offset", "timestamp", "value"]
+    text = messages.select(*cols, payload_text(F.col("value")).alias("_text"))
+    parsed = text.select(*cols, "_text", wrapped_payload(F.col("_text")).alias("_w"))
+    checked = parsed.select(*cols, F.when(is_single_object(F.col("_text"), F.col("_w")), F.col("_w"))
+                            .alias("_w"))
+    return read_fields(checked, F.col("_w"), fields, required, cols, wrapped=True)
 
 
 def _decoded(messages: DataFrame, fields, required: list[str], columns: list[str],
