@@ -347,7 +347,8 @@ def sample_memberships(spark: SparkSession, folder: str) -> DataFrame:
 def expand_baskets(spark: SparkSession, folder: str) -> DataFrame:
     """Generated transactions expanded into 1-3 lines."""
     model, _ = _model(spark, folder)
-    return generate.expand_baskets(generate.transaction_timeline(spark, model), model)
+    return generate.expand_baskets(generate.transaction_timeline(spark, model), model) \
+        .select("txn_index", "line_no", "transaction_time")
 
 
 def _lines(spark: SparkSession, folder: str):
