@@ -57,15 +57,21 @@ class TableSpec:
 
 
 def create_table(spark: SparkSession, spec: TableSpec, schema) -> None:
-    """Register ``spec.name`` as an external Parquet table over ``spec.path``.
+    """Declare ``spec.name`` as a Parquet table over ``spec.path`` with the given columns.
 
-    The table is partitioned by the UTC date of its time column (``event_date``),
-    so date filters prune files.
+    The table is partitioned by ``event_date``, the UTC date of its time
+    column, so date filters prune files.  Reads go through the streaming
+    sink's commit log, so only committed files are ever visible.
     """
-    from pyspark.sql import types as T
-    fields = [schema[c] for c in spec.columns] + [T.StructField("event_date", T.DateType())]
-    spark.catalog.createTable(spec.name, path=spec.path, source="parquet",
-                              schema=T.StructType(fields))
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields
+                        if f.name in spec.columns)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {spec.name} ({columns}, event_date DATE) "
+              f"USING parquet PARTITIONED BY (event_date) LOCATION '{spec.path}'")
+
+
+def refresh_table(spark: SparkSession, name: str) -> None:
+    """Register partitions added by the stream since the last refresh."""
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def drop_table(spark: SparkSession, name: str) -> None:
@@ -79,7 +85,11 @@ def _with_date(df: DataFrame, time_column: str) -> DataFrame:
 
 def ingest_table(rows: DataFrame, spec: TableSpec, checkpoint: str, available_now: bool = False,
                  trigger: str = INGEST_TRIGGER) -> StreamingQuery:
-    """Append decoded rows to a table's folder, exactly once, with bounded file sizes."""
+    """Append decoded rows to a table, exactly once, with bounded file sizes.
+
+    The table is declared first from the rows' own fixed schema.
+    """
+    create_table(rows.sparkSession, spec, rows.schema)
     out = _with_date(rows.select(*spec.columns), spec.time_column)
     writer = out.writeStream.format("parquet").option("path", spec.path) \
         .option("maxRecordsPerFile", MAX_ROWS_PER_FILE).partitionBy("event_date").outputMode("append")
@@ -87,8 +97,9 @@ def ingest_table(rows: DataFrame, spec: TableSpec, checkpoint: str, available_no
 
 
 def read_table_folder(spark: SparkSession, spec: TableSpec) -> DataFrame:
-    """The committed rows of a table written by :func:`ingest_table`."""
-    return spark.read.parquet(spec.path).select(*spec.columns)
+    """The committed rows of a table written by :func:`ingest_table`, through the catalog."""
+    refresh_table(spark, spec.name)
+    return spark.table(spec.name).select(*spec.columns)
 
 
 def ingest_products(messages: DataFrame, spec: TableSpec, checkpoint: str,
