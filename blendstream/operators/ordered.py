@@ -101,3 +101,16 @@ def neighbours_in_order(df: DataFrame, order_col: str, block_size: int = 100_000
         .withColumn("_prev", F.coalesce(F.lag(order_col).over(inside), F.col("_prev_hi"))) \
         .withColumn("_next", F.coalesce(F.lead(order_col).over(inside), F.col("_next_lo"))) \
         .drop("_blk", "_prev_hi", "_next_lo")
+
+
+def first_per_key(df: DataFrame, keys: list[str], order: list[str], descending: bool = False) -> DataFrame:
+    """The first row of each key by ``order`` (ascending unless ``descending``).
+
+    An aggregate over a struct led by the order columns, so a key with very
+    many rows is reduced by partial aggregation rather than sorted in one
+    task.  Among rows equal in ``order`` the remaining columns break the tie.
+    """
+    rest = [c for c in df.columns if c not in keys and c not in order]
+    packed = F.struct(*[F.col(c) for c in order + rest])
+    picked = df.groupBy(*keys).agg((F.max(packed) if descending else F.min(packed)).alias("_first"))
+    return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest])
