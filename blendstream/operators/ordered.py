@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SALT_BUCKETS = 32
+DEFAULT_SALT_BUCKETS = 256
 
 
 def salt(*cols: str, buckets: int = DEFAULT_SALT_BUCKETS) -> Column:
@@ -26,15 +26,26 @@ def salt(*cols: str, buckets: int = DEFAULT_SALT_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
+# Target rows per block when numbering rows within runs of equal values.
+ROWS_PER_BLOCK = 1_000_000
+
+
 def positions_by_value(df: DataFrame, group_cols: list[str], value_col: str, tie_cols: list[str],
-                       name: str = "position", buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+                       name: str = "position", rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
     """Number rows 1..n within each group in ascending ``value_col``; ties in any order.
 
-    Rows with equal value are split by a hash of ``tie_cols`` into salted
-    blocks, so even one huge run of equal values is numbered by many tasks.
+    Each run of equal values is split by a hash of ``tie_cols`` into as many
+    blocks as its size needs (about ``rows_per_block`` rows each), so even one
+    huge run is numbered by many tasks; block sizes are then carried over
+    the small table of blocks.
     """
-    blocked = df.withColumn("_salt", salt(*tie_cols, buckets=buckets))
-    block_keys = group_cols + [value_col, "_salt"]
+    run_keys = group_cols + [value_col]
+    runs = df.groupBy(*run_keys).agg(F.count(F.lit(1)).alias("_run"))
+    pieces = F.greatest(F.lit(1), F.ceil(F.col("_run") / F.lit(rows_per_block))).cast("bigint")
+    blocked = df.join(runs.select(*run_keys, pieces.alias("_pieces")), run_keys) \
+        .withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in tie_cols]), F.col("_pieces"))) \
+        .drop("_pieces")
+    block_keys = run_keys + ["_salt"]
     sizes = blocked.groupBy(*block_keys).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group_cols).orderBy(value_col, "_salt") \
         .rowsBetween(Window.unboundedPreceding, -1)
@@ -114,3 +125,34 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str], descending:
     packed = F.struct(*[F.col(c) for c in order + rest])
     picked = df.groupBy(*keys).agg((F.max(packed) if descending else F.min(packed)).alias("_first"))
     return picked.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in order + rest])
+
+
+def neighbours_per_key(df: DataFrame, keys: list[str], order: list[str], block: Column,
+                       values: list[str]) -> DataFrame:
+    """Add ``prev_<v>``, ``next_<v>`` and ``is_first`` for each row within its key, in ``order``.
+
+    ``block`` must not decrease along ``order`` (a day of the order's time
+    column, say).  Inside a block, ``lag``/``lead`` give the neighbours; at a
+    block edge they come from the previous or next block's last or first row,
+    found over the small table of per-block first and last rows.  So no task
+    holds all rows of one key, however many it has.
+    """
+    blocked = df.withColumn("_blk", block)
+    bkeys = keys + ["_blk"]
+    packed = F.struct(*[F.col(c) for c in order + [v for v in values if v not in order]])
+    ends = blocked.groupBy(*bkeys).agg(F.min(packed).alias("_first"), F.max(packed).alias("_last"))
+    over_blocks = Window.partitionBy(*keys).orderBy("_blk")
+    edges = ends.select(*bkeys, F.lag("_last").over(over_blocks).alias("_before"),
+                        F.lead("_first").over(over_blocks).alias("_after"))
+    inside = Window.partitionBy(*bkeys).orderBy(*order)
+    last_inside = Window.partitionBy(*bkeys).orderBy(*[F.col(c).desc() for c in order])
+    out = blocked.join(edges, bkeys) \
+        .withColumn("_pos", F.row_number().over(inside)) \
+        .withColumn("_rpos", F.row_number().over(last_inside))
+    for v in values:
+        out = out.withColumn(f"prev_{v}", F.when(F.col("_pos") == 1, F.col(f"_before.{v}"))
+                             .otherwise(F.lag(v).over(inside))) \
+            .withColumn(f"next_{v}", F.when(F.col("_rpos") == 1, F.col(f"_after.{v}"))
+                        .otherwise(F.lead(v).over(inside)))
+    return out.withColumn("is_first", (F.col("_pos") == 1) & F.col("_before").isNull()) \
+        .drop("_blk", "_before", "_after", "_pos", "_rpos")

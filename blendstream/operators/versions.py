@@ -14,10 +14,11 @@ keeps a sort-merge join with skew splitting for hot products.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendstream.functions.columns import MICROS_PER_DAY
+from blendstream.operators.ordered import neighbours_per_key
 from blendstream.schemas import PRODUCT_COLUMNS
 
 VERSION_ORDER = ["event_time", "partition", "offset"]
@@ -89,13 +90,19 @@ def orphan_purchases(purchases: DataFrame, versions: DataFrame) -> DataFrame:
     return purchases.join(known, "product_id", "left_anti")
 
 
+def _day(col: str) -> F.Column:
+    return F.floor(F.unix_micros(col) / F.lit(MICROS_PER_DAY)).cast("bigint")
+
+
 def version_intervals(versions: DataFrame) -> DataFrame:
     """Each version with ``valid_to``, the next version's time (null for the current one).
 
-    A version superseded at the same instant gets an empty interval.
+    A version superseded at the same instant gets an empty interval.  The
+    next version is found two-level, by day blocks, so a product with very
+    many versions is still spread over many tasks.
     """
-    w = Window.partitionBy("product_id").orderBy(*VERSION_ORDER)
-    return versions.withColumn("valid_to", F.lead("event_time").over(w))
+    out = neighbours_per_key(versions, ["product_id"], VERSION_ORDER, _day("event_time"), ["event_time"])
+    return out.withColumnRenamed("next_event_time", "valid_to").drop("prev_event_time", "is_first")
 
 
 def enrich_as_of(purchases: DataFrame, versions: DataFrame,
@@ -141,11 +148,10 @@ def price_change_history(versions: DataFrame) -> DataFrame:
     Nulls compare as values: null equals null and differs from a number.
     The first version of a product gives no row.
     """
-    w = Window.partitionBy("product_id").orderBy(*VERSION_ORDER)
-    prev = versions.select("partition", "offset", "product_id", "event_time",
-                           F.lag("price").over(w).alias("old_price"), F.col("price").alias("new_price"),
-                           F.lag("cogs").over(w).alias("old_cogs"), F.col("cogs").alias("new_cogs"),
-                           F.row_number().over(w).alias("_n"))
-    changed = ~F.col("old_price").eqNullSafe(F.col("new_price")) \
-        | ~F.col("old_cogs").eqNullSafe(F.col("new_cogs"))
-    return prev.where((F.col("_n") > 1) & changed).drop("_n")
+    slim = versions.select("partition", "offset", "product_id", "event_time", "price", "cogs")
+    out = neighbours_per_key(slim, ["product_id"], VERSION_ORDER, _day("event_time"), ["price", "cogs"])
+    changed = ~F.col("prev_price").eqNullSafe(F.col("price")) | ~F.col("prev_cogs").eqNullSafe(F.col("cogs"))
+    return out.where(~F.col("is_first") & changed).select(
+        "partition", "offset", "product_id", "event_time",
+        F.col("prev_price").alias("old_price"), F.col("price").alias("new_price"),
+        F.col("prev_cogs").alias("old_cogs"), F.col("cogs").alias("new_cogs"))

@@ -15,7 +15,7 @@ def test_positions_by_value_are_a_valid_ranking(spark):
     rng = random.Random(3)
     rows = [(i, rng.choice(["hot", "hot", "hot", "a", "b"]), rng.choice([1, 2, 2, 3, 5])) for i in range(400)]
     df = spark.createDataFrame(rows, "id long, g string, v int")
-    out = positions_by_value(df, ["g"], "v", ["id"], buckets=4).collect()
+    out = positions_by_value(df, ["g"], "v", ["id"], rows_per_block=7).collect()
     by_group = {}
     for r in out:
         by_group.setdefault(r["g"], []).append((r["v"], r["position"]))
@@ -47,3 +47,19 @@ def test_running_sum_and_neighbours_cross_blocks(spark):
     nb = {r["k"]: (r["_prev"], r["_next"]) for r in neighbours_in_order(df, "k", block_size=97).collect()}
     for i, k in enumerate(keys):
         assert nb[k] == (keys[i - 1] if i else None, keys[i + 1] if i + 1 < len(keys) else None)
+
+
+def test_neighbours_per_key_across_blocks(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice("ab"), rng.randint(0, 400), i, rng.choice([None, 1, 2])) for i in range(300)]
+    df = spark.createDataFrame(rows, "k string, t long, o long, v int")
+    from blendstream.operators.ordered import neighbours_per_key
+    out = neighbours_per_key(df, ["k"], ["t", "o"], F.floor(F.col("t") / 37), ["v", "o"]).collect()
+    got = {r["o"]: (r["prev_o"], r["next_o"], r["prev_v"], r["is_first"]) for r in out}
+    for k in "ab":
+        seq = sorted([r for r in rows if r[0] == k], key=lambda r: (r[1], r[2]))
+        for i, r in enumerate(seq):
+            prev = seq[i - 1] if i else None
+            nxt = seq[i + 1] if i + 1 < len(seq) else None
+            assert got[r[2]] == (prev[2] if prev else None, nxt[2] if nxt else None,
+                                 prev[3] if prev else None, i == 0)
