@@ -385,6 +385,10 @@ def sample_supplements(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def generate_sales_dataset(spark: SparkSession, folder: str) -> DataFrame:
-    """A reproducible batch of priced purchase lines from the catalog."""
+    """A reproducible batch of priced purchase lines from the catalog.
+
+    :func:`blendstream.operators.generate.generate_sales` gives the product
+    messages and restocks of the same data set alongside.
+    """
     model, products = _model(spark, folder)
-    return generate.generate_purchases(spark, products, model).drop("txn_index", "line_no")
+    return generate.generate_sales(spark, products, model).purchases
