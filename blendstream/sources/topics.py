@@ -72,6 +72,19 @@ def _file_paths(location: str) -> tuple[str, dict[str, str]]:
     return location, {}
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than cores.
+
+    A landed log of a few large row groups is read by a few tasks, and JSON
+    parsing is CPU-bound, so such a scan is shuffled round-robin first.  Large
+    inputs already have more partitions than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic(spark: SparkSession, source: str | KafkaSource, topics: str | list[str]) -> DataFrame:
     """Bounded read of one or more topics, earliest to latest offset.
 
@@ -84,7 +97,7 @@ def read_topic(spark: SparkSession, source: str | KafkaSource, topics: str | lis
                 .option("startingOffsets", "earliest").option("endingOffsets", "latest")
                 .load().select(*MESSAGE_COLUMNS))
     folder, opts = _file_paths(source)
-    return spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(folder)
+    return spread(spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(folder))
 
 
 def stream_topic(spark: SparkSession, source: str | KafkaSource, topics: str | list[str],
