@@ -1,5 +1,5 @@
 -- uses: valid_purchases
-SELECT partition, "offset", "timestamp", transaction_time, seen_max,
+SELECT partition, "offset", timezone('UTC', "timestamp") AS "timestamp", transaction_time, seen_max,
        CAST(epoch_us(seen_max) - epoch_us(transaction_time) AS BIGINT) AS lateness_us
 FROM (SELECT partition, "offset", "timestamp", transaction_time,
              MAX(transaction_time) OVER (ORDER BY "timestamp"

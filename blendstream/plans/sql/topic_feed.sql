@@ -7,7 +7,7 @@ WITH feed AS (
     SELECT *, CASE WHEN topic = 'shop.purchases' THEN '$.transaction_time' ELSE '$.event_time' END AS time_path
     FROM feed WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
 )
-SELECT topic, partition, "offset", "timestamp",
+SELECT topic, partition, "offset", timezone('UTC', "timestamp") AS "timestamp",
        CASE WHEN json_type(txt, '$.product_id') = 'VARCHAR' THEN json_extract_string(txt, '$.product_id') END
            AS product_id,
        CASE WHEN json_type(txt, time_path) = 'VARCHAR'
