@@ -392,3 +392,8 @@ def generate_sales_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """
     model, products = _model(spark, folder)
     return generate.generate_sales(spark, products, model).purchases
+
+
+def export_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved export files that are not one valid JSON array (cut off or broken)."""
+    return exports.export_rejects(t.read_table(spark, folder, "purchase_exports"))
