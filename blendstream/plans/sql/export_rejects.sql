@@ -1,2 +1,2 @@
 SELECT export_id, file_name FROM purchase_exports
-WHERE NOT coalesce(json_valid(body) AND json_type(body) = 'ARRAY', false)
+WHERE NOT CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
