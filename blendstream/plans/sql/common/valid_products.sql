@@ -4,7 +4,7 @@ vm_distinct AS (
 vm_obj AS (
     SELECT partition, "offset",
            CASE WHEN TRY(decode(value)) IS NOT NULL AND json_valid(TRY(decode(value)))
-                     AND json_type(TRY(decode(value))) = 'OBJECT' THEN TRY(decode(value)) END AS j
+                THEN CASE WHEN json_type(TRY(decode(value))) = 'OBJECT' THEN TRY(decode(value)) END END AS j
     FROM vm_distinct
 ),
 vm_typed AS (

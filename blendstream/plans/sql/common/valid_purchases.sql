@@ -7,8 +7,8 @@ pm_text AS (
 ),
 pm_obj AS (
     SELECT partition, "offset", "timestamp",
-           CASE WHEN txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
-                THEN txt END AS j
+           CASE WHEN txt IS NOT NULL AND json_valid(txt)
+                THEN CASE WHEN json_type(txt) = 'OBJECT' THEN txt END END AS j
     FROM pm_text
 ),
 pm_typed AS (

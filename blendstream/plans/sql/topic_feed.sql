@@ -5,7 +5,8 @@ WITH feed AS (
           UNION ALL SELECT topic, partition, "offset", "timestamp", value FROM restock_messages)
 ), objects AS (
     SELECT *, CASE WHEN topic = 'shop.purchases' THEN '$.transaction_time' ELSE '$.event_time' END AS time_path
-    FROM feed WHERE txt IS NOT NULL AND json_valid(txt) AND json_type(txt) = 'OBJECT'
+    FROM feed
+    WHERE CASE WHEN txt IS NOT NULL AND json_valid(txt) THEN json_type(txt) = 'OBJECT' ELSE false END
 )
 SELECT topic, partition, "offset", timezone('UTC', "timestamp") AS "timestamp",
        CASE WHEN json_type(txt, '$.product_id') = 'VARCHAR' THEN json_extract_string(txt, '$.product_id') END
