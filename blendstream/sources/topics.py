@@ -101,13 +101,21 @@ def read_topic(spark: SparkSession, source: str | KafkaSource, topics: str | lis
 
 
 def stream_topic(spark: SparkSession, source: str | KafkaSource, topics: str | list[str],
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Unbounded read: replay from the earliest offset, then follow new messages."""
+                 max_files_per_trigger: int | None = None,
+                 max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """Unbounded read: replay from the earliest offset, then follow new messages.
+
+    ``max_offsets_per_trigger`` (Kafka) and ``max_files_per_trigger`` (files)
+    bound each micro-batch, which bounds what a stateful operator sees of one
+    key per batch during a catch-up replay.
+    """
     if isinstance(source, KafkaSource):
         names = topics if isinstance(topics, str) else ",".join(topics)
-        return (spark.readStream.format("kafka").options(**kafka_options(source))
-                .option("subscribe", names).option("startingOffsets", "earliest")
-                .load().select(*MESSAGE_COLUMNS))
+        reader = (spark.readStream.format("kafka").options(**kafka_options(source))
+                  .option("subscribe", names).option("startingOffsets", "earliest"))
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        return reader.load().select(*MESSAGE_COLUMNS)
     folder, opts = _file_paths(source)
     reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**opts)
     if max_files_per_trigger:

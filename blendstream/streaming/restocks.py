@@ -10,7 +10,11 @@ This is the one operator that needs Python workers: the update is a
 sequential recurrence per key across micro-batches, which
 ``applyInPandasWithState`` expresses directly.  Within a micro-batch a
 group's rows arrive in unordered chunks, so they are gathered and sorted
-first; the work per key per batch is one vectorised cumulative pass.
+first.  What one key brings to one call is therefore bounded by the
+micro-batch size: bound the source (``maxOffsetsPerTrigger`` for Kafka,
+``maxFilesPerTrigger`` for landed files, see
+:func:`blendstream.sources.topics.stream_topic`) when replaying a long
+backlog, and a hot product is replayed batch after batch instead of at once.
 """
 
 from __future__ import annotations
