@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,16 +42,30 @@ RESTOCK_EVENT_SCHEMA = T.StructType([
 LEVEL_STATE_SCHEMA = T.StructType([T.StructField("level", T.LongType())])
 
 
-def replay_levels(opening: int, quantities: list[int], minimum: int, amount: int) -> list[tuple[int, int, bool]]:
-    """Levels after each sale: (after sale, after restock, restocked), starting from ``opening``."""
-    out = []
-    level = opening
-    for q in quantities:
-        after_sale = level - q
-        restocked = after_sale <= minimum
-        level = after_sale + amount if restocked else after_sale
-        out.append((after_sale, level, restocked))
-    return out
+def replay_levels(opening: int, quantities, minimum: int, amount: int):
+    """Levels after each sale from ``opening``: (after sale, after restock, restocked) arrays.
+
+    Vectorised with the ledger's closed form (restocks made by line ``n`` are
+    ``n + min(0, min over j <= n of (N(j) - j))``, ``N`` the restocks needed
+    after cumulative sales), valid for non-negative quantities; otherwise the
+    plain recurrence is applied line by line.
+    """
+    q = np.asarray(quantities, dtype=np.int64)
+    if q.size and q.min() < 0:
+        after_sale, after, restocked = [], [], []
+        level = opening
+        for x in q.tolist():
+            sold = level - x
+            level = sold + amount if sold <= minimum else sold
+            after_sale.append(sold), after.append(level), restocked.append(sold <= minimum)
+        return np.array(after_sale, dtype=np.int64), np.array(after, dtype=np.int64), np.array(restocked)
+    n = np.arange(1, q.size + 1, dtype=np.int64)
+    sold_total = np.cumsum(q)
+    needed = np.maximum(0, np.floor_divide(sold_total - opening + minimum, amount) + 1)
+    made = n + np.minimum(0, np.minimum.accumulate(needed - n)) if q.size else n
+    made_before = np.concatenate(([0], made[:-1])) if q.size else made
+    base = opening - sold_total
+    return base + amount * made_before, base + amount * made, made > made_before
 
 
 def _restock_fn(minimum: int, amount: int):
@@ -58,22 +73,17 @@ def _restock_fn(minimum: int, amount: int):
         lines = pd.concat(list(chunks), ignore_index=True)
         lines = lines.sort_values(["timestamp", "partition", "offset"], kind="mergesort")
         opening = int(state.get[0]) if state.exists else int(lines["opening_level"].iloc[0])
-        levels = replay_levels(opening, lines["quantity"].astype("int64").tolist(), minimum, amount)
-        state.update((levels[-1][1] if levels else opening,))
-        mask = [r for _, _, r in levels]
-        chosen = lines[mask]
-        if chosen.empty:
-            yield pd.DataFrame(columns=[f.name for f in RESTOCK_EVENT_SCHEMA.fields])
-            return
-        after_sale = [a for a, _, r in levels if r]
+        after_sale, after, restocked = replay_levels(opening, lines["quantity"].to_numpy(), minimum, amount)
+        state.update((int(after[-1]) if len(after) else opening,))
+        chosen = lines[restocked]
         yield pd.DataFrame({
             "partition": chosen["partition"].astype("int32").to_numpy(),
             "offset": chosen["offset"].astype("int64").to_numpy(),
             "event_time": chosen["transaction_time"].to_numpy(),
             "product_id": chosen["product_id"].to_numpy(),
-            "existing_level": pd.Series(after_sale, dtype="int64").to_numpy(),
-            "stock_quantity": pd.Series([amount] * len(after_sale), dtype="int32").to_numpy(),
-            "new_level": pd.Series([a + amount for a in after_sale], dtype="int64").to_numpy(),
+            "existing_level": after_sale[restocked].astype("int64"),
+            "stock_quantity": np.full(int(restocked.sum()), amount, dtype="int32"),
+            "new_level": after[restocked].astype("int64"),
         })
     return update
 

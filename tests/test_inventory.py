@@ -72,3 +72,18 @@ def test_lines_without_opening_stock_are_ignored(spark):
     assert [r["product_id"] for r in inventory_ledger(lines, opening).collect()] == ["P"]
     closing = {r["product_id"]: r["closing_level"] for r in closing_stock(inventory_ledger(lines, opening), opening).collect()}
     assert closing == {"P": 19, "UNSOLD": 5}
+
+
+def test_vectorised_replay_matches_recurrence():
+    from blendstream.streaming.restocks import replay_levels
+    rng = random.Random(11)
+    for _ in range(200):
+        opening = rng.randint(-20, 60)
+        qs = [rng.choice([0, 1, 1, 2, 3, 8, 40]) for _ in range(rng.randint(0, 60))]
+        after_sale, after, restocked = replay_levels(opening, qs, 10, 15)
+        expected = replay(opening, qs)
+        assert [(int(a), int(b), bool(c)) for a, b, c in zip(after_sale, after, restocked)] == \
+            [(e[1], e[3], e[2]) for e in expected]
+    # Negative quantities (returns) fall back to the plain recurrence.
+    after_sale, after, restocked = replay_levels(12, [5, -10, 3], 10, 15)
+    assert list(after) == [22, 32, 29] and list(restocked) == [True, False, False]
