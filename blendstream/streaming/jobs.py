@@ -230,22 +230,25 @@ def upsert_current_products(messages: DataFrame, table_path: str, checkpoint: st
     return _start(_trigger(writer, trigger, available_now), checkpoint)
 
 
-def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed snapshot of an upserted table (optionally older than a batch id)."""
+def _committed_folders(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
+    """Ids of the committed ``<prefix>=<id>`` folders under ``table_path`` (with ``_SUCCESS``)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(conf)
     if not fs.exists(root):
-        return None
+        return []
     ids = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
-        if name.startswith("batch=") and committed:
-            batch_id = int(name.split("=", 1)[1])
-            if before is None or batch_id < before:
-                ids.append(batch_id)
+        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot of an upserted table (optionally older than a batch id)."""
+    ids = [i for i in _committed_folders(spark, table_path, "batch") if before is None or i < before]
     if not ids:
         return None
     return spark.read.parquet(f"{table_path}/batch={max(ids):012d}")
@@ -271,10 +274,12 @@ def minute_rollup_stream(messages: DataFrame, product_versions: DataFrame, table
     return _start(_trigger(writer, trigger, available_now), checkpoint)
 
 
-def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current minute rollup: the batch deltas summed per product and minute."""
-    deltas = spark.read.parquet(table_path)
-    return deltas.groupBy("product_id", "minutes_since_epoch").agg(
+ROLLUP_SCHEMA = ("product_id string, transaction_count bigint, total_quantity bigint, "
+                 "total_purchases decimal(28,2), minutes_since_epoch bigint")
+
+
+def _fold(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("product_id", "minutes_since_epoch").agg(
         F.sum("transaction_count").alias("transaction_count"),
         F.sum("total_quantity").cast("bigint").alias("total_quantity"),
         F.sum("total_purchases").cast("decimal(28,2)").alias("total_purchases")) \
@@ -282,5 +287,35 @@ def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
                 "minutes_since_epoch")
 
 
+def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current minute rollup: the latest compaction plus newer batch deltas, summed.
+
+    Without a compaction, all batch deltas are summed per product and minute.
+    """
+    compacted = _committed_folders(spark, table_path, "compacted")
+    upto = compacted[-1] if compacted else -1
+    paths = [f"{table_path}/compacted={upto:012d}"] if compacted else []
+    paths += [f"{table_path}/batch={i:012d}" for i in _committed_folders(spark, table_path, "batch") if i > upto]
+    if not paths:
+        return spark.createDataFrame([], ROLLUP_SCHEMA)
+    return _fold(spark.read.schema(ROLLUP_SCHEMA).parquet(*paths))
+
+
+def compact_rollup(spark: SparkSession, table_path: str) -> int | None:
+    """Fold the rollup so far into one ``compacted=<last batch id>`` folder; returns that id.
+
+    Later reads start from it and add only newer deltas.  Earlier folders are
+    left in place; a compaction that fails part-way leaves no ``_SUCCESS`` and
+    is ignored.
+    """
+    batches = _committed_folders(spark, table_path, "batch")
+    if not batches:
+        return None
+    current = read_rollup(spark, table_path)
+    last = batches[-1]
+    current.write.mode("overwrite").parquet(f"{table_path}/compacted={last:012d}")
+    return last
+
+
 PRODUCTS_TABLE_COLUMNS = tuple(PRODUCT_TABLE_COLUMNS)
 PURCHASES_TABLE_COLUMNS = tuple(PURCHASE_COLUMNS)

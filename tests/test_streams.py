@@ -65,3 +65,20 @@ def test_ingested_table_has_each_message_once(spark, sf001, scratch_dir):
     table = jobs.read_table_folder(spark, spec)
     expected = tables.purchases(spark, sf001).select(*jobs.PURCHASES_TABLE_COLUMNS)
     assert row_set(table.collect()) == row_set(expected.collect())
+
+
+def test_minute_rollup_stream_with_compaction(spark, sf001, scratch_dir):
+    folder = _split_topic(spark, sf001, scratch_dir)
+    product_versions = tables.versions(spark, sf001)
+    path, ck = f"{scratch_dir}/rollup", f"{scratch_dir}/ck"
+    expected = row_set(reports.minute_rollup(versions.enrich_purchases(
+        tables.purchases(spark, sf001), product_versions)).collect())
+    first = jobs.minute_rollup_stream(_stream(spark, folder), product_versions, path, ck, available_now=True)
+    first.awaitTermination()
+    assert row_set(jobs.read_rollup(spark, path).collect()) == expected
+    assert jobs.compact_rollup(spark, path) is not None
+    assert row_set(jobs.read_rollup(spark, path).collect()) == expected
+    # A restart adds nothing new, and the compacted rollup still reads the same.
+    jobs.minute_rollup_stream(_stream(spark, folder), product_versions, path, ck, available_now=True) \
+        .awaitTermination()
+    assert row_set(jobs.read_rollup(spark, path).collect()) == expected
