@@ -41,7 +41,11 @@ def shared_dir(spark: SparkSession) -> str:
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
+    try:
+        ctx_dir = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Sessions without a SparkContext (Spark Connect) use the configured folders only.
+        ctx_dir = None
     if ctx_dir:
         return ctx_dir.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")

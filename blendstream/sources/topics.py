@@ -79,10 +79,13 @@ def spread(df: DataFrame) -> DataFrame:
     parsing is CPU-bound, so such a scan is shuffled round-robin first.  Large
     inputs already have more partitions than cores and are left as they are.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if partitions < cores else df
 
 
 def read_topic(spark: SparkSession, source: str | KafkaSource, topics: str | list[str]) -> DataFrame:
