@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blendstream.functions.columns import (
-    epoch_minutes, exact_mean, format_amount, format_count, utc_date, utc_hour,
+    epoch_minutes, exact_mean, format_amount, format_count, parse_amount, utc_date, utc_hour,
 )
 from blendstream.operators.ordered import positions_by_value, top_k_per_group
 from blendstream.operators.versions import latest_products
@@ -42,6 +42,19 @@ def format_report(sales: DataFrame, units: str = "quantity", units_as: str = "qu
                         format_count(units).alias(units_as), F.col("sales").alias("_sales"))
 
 
+def sort_formatted(df: DataFrame, col: str, descending: bool = True) -> DataFrame:
+    """Order rows by the numeric value of display text such as ``1,234.50``.
+
+    Text order would put ``999.00`` after ``1,000.00``; the value is read back
+    exactly (no float rounding), then ties fall to ``product_id`` if present.
+    """
+    key = parse_amount(col)
+    order = [key.desc() if descending else key.asc()]
+    if "product_id" in df.columns:
+        order.append(F.col("product_id").asc())
+    return df.orderBy(*order)
+
+
 def batch_product_sales(purchases: DataFrame) -> DataFrame:
     """The batch sales report: formatted revenue and units per product, best seller first."""
     report = format_report(product_sales(purchases))

@@ -30,3 +30,11 @@ def test_price_lines(spark, price, qty, supp, member, expected):
     row = price_lines(df).first()
     assert row["computed_total"] == Decimal(expected)
     assert row["total_matches"]
+
+
+def test_sort_formatted_orders_by_value(spark):
+    from blendstream.operators.reports import sort_formatted
+    df = spark.createDataFrame([("a", "999.00"), ("b", "1,000.00"), ("c", "131,072.01"), ("d", "131,072.02")],
+                               "product_id string, sales string")
+    assert [r["sales"] for r in sort_formatted(df, "sales").collect()] == \
+        ["131,072.02", "131,072.01", "1,000.00", "999.00"]
