@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from blendstream.llm.common import id_hash, read_table, text_slices, words, written
 
-LONGEST_CONTEXT = 4
-# A context must make up this share of all bytes, so at most 50,000 of each length are kept.
-LEAST_SHARE = 2e-5
+LONGEST_CONTEXT = 6
+# A context must make up this share of all bytes, so at most 200,000 of each length are kept.
+LEAST_SHARE = 5e-6
 # Nats by which a kept context's predictions differ from its suffix's, at least.
 LEAST_DIVERGENCE = 0.01
 # Observations that the suffix's prediction is worth in a context's own.
@@ -54,7 +54,7 @@ def word_hashes(tokens: Iterable[bytes], count: int) -> np.ndarray:
 
 
 def corpus_counts(docs: DataFrame) -> DataFrame:
-    """How often each word (kind 0, by hash) and each run of five bytes (kind 1) occurs in ``docs``."""
+    """How often each word (kind 0, by hash) and each run of bytes, a context and the byte after it (kind 1), occurs in ``docs``."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter[bytes] = Counter()

@@ -24,7 +24,8 @@ FEATURES_PER_CATEGORY = 384
 FOLDS = 3
 GRAM_BYTES = 5
 HASH_BITS = 20
-THRESHOLD = 0.5
+# Clean texts score near 0, so this finds texts with a single toxic word without catching clean ones.
+THRESHOLD = 0.3
 
 
 def gram_hashes(stream: np.ndarray) -> np.ndarray:
@@ -47,7 +48,7 @@ def features_of(texts: list[str | None], index: np.ndarray) -> tuple[np.ndarray,
     return pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1)
 
 
-def logistic(data: np.ndarray, wanted: np.ndarray, ridge: float = 1.0, steps: int = 8) -> np.ndarray:
+def logistic(data: np.ndarray, wanted: np.ndarray, ridge: float = 0.1, steps: int = 8) -> np.ndarray:
     """Ridge-penalised logistic regression by Newton's method; the last column of ``data`` is constant."""
     weights = np.zeros(data.shape[1])
     penalty = np.full(data.shape[1], ridge)
