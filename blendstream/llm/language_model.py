@@ -116,7 +116,9 @@ def context_counts(runs: DataFrame, total: int) -> pa.Table:
     """(length, key, n) of every byte after every common context; the key is context and byte."""
     least, found = total * LEAST_SHARE, None
     for length in range(LONGEST_CONTEXT, -1, -1):
-        runs = runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
+        # Each length is counted from the longer runs before it, which are written so as to be counted once.
+        runs = written(runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("key"))
+                       .agg(F.sum("n").alias("n")), "context-counts")
         common = runs.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
         level = runs.withColumn("context", F.shiftright("key", 8)).join(common, "context").select(
             F.lit(length).alias("length"), "key", "n")
