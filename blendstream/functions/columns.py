@@ -17,6 +17,9 @@ DECIMAL_TEXT_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 # Plain integers, such as 90 or -3.
 INT_TEXT_PATTERN = r"^[+-]?\d+$"
 
+# White space that may surround a number in the catalog file.
+WHITE_SPACE = " \t\r\n\f\x0b"
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
@@ -75,14 +78,14 @@ def parse_flag(col: Column | str) -> Column:
 
 def parse_decimal_text(col: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """Read decimal text, ignoring surrounding white space; unreadable gives null."""
-    text = F.trim(_c(col))
+    text = F.trim(_c(col), F.lit(WHITE_SPACE))
     return F.when(text.rlike(DECIMAL_TEXT_PATTERN),
                   text.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_int_text(col: Column | str, dtype: str = "bigint") -> Column:
     """Read integer text, ignoring surrounding white space; unreadable gives null."""
-    text = F.trim(_c(col))
+    text = F.trim(_c(col), F.lit(WHITE_SPACE))
     return F.when(text.rlike(INT_TEXT_PATTERN), text.try_cast(dtype))
 
 

@@ -6,9 +6,9 @@ single quotes, ``NaN`` or duplicate keys.  The text is parsed once into a
 VARIANT; each field is then read with an exact kind check, so a number never
 passes as text, nor text as a boolean.
 
-The strictness trick: the text is wrapped as ``[text]`` before parsing, so
-anything after the first value makes the document invalid or gives the array
-a second element.
+The strictness trick: the text is parsed as the first element of an array whose
+second element is a mark.  Anything after the first value makes the array
+invalid, moves the mark or cuts it off.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from blendstream.functions.columns import parse_time_text
 
+# White space that JSON allows around a value.
+JSON_SPACE = " \t\r\n"
 INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
@@ -27,27 +29,34 @@ def payload_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(text), text)
 
 
-def payload_object(text: Column) -> Column:
-    """The payload as a VARIANT object, or null when it is not one strict JSON object.
+def wrapped_payload(text: Column) -> Column:
+    """The text parsed as the first element of a JSON array, ``[text, mark]``, as VARIANT.
 
-    The text must start with ``{`` (after white space) and parse as the only
-    element of ``[text]``; together these mean exactly one JSON object.
+    The mark is a hash of the text, so no text can supply it itself.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    is_single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    starts_object = F.ltrim(text).startswith("{")
-    return F.when(starts_object & is_single, F.variant_get(wrapped, "$[0]", "variant"))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
 
 
-def wrapped_payload(text: Column) -> Column:
-    """The payload parsed as the only element of a JSON array, ``[text]``, as VARIANT."""
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+def is_single(text: Column, wrapped: Column, opening: str) -> Column:
+    """True when ``text`` is exactly one JSON value that starts with ``opening``.
+
+    The parser ignores what follows a complete array, so a text that closes the
+    array itself shows by its missing mark, and one of several values by a mark
+    in another place.
+    """
+    marked = F.try_variant_get(wrapped, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    return marked & F.variant_get(wrapped, "$[2]", "variant").isNull() \
+        & F.ltrim(text, F.lit(JSON_SPACE)).startswith(opening)
 
 
 def is_single_object(text: Column, wrapped: Column) -> Column:
-    """True when ``wrapped`` holds exactly one element and the text is a JSON object."""
-    return wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull() \
-        & F.ltrim(text).startswith("{")
+    """True when the text is exactly one JSON object."""
+    return is_single(text, wrapped, "{")
+
+
+def single_object(text: Column, wrapped: Column) -> Column:
+    """The object that is the whole text, or null."""
+    return F.when(is_single_object(text, wrapped), F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def wrapped_field(wrapped: Column, name: str) -> Column:

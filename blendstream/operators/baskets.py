@@ -14,8 +14,8 @@ from blendstream.functions.columns import utc_date
 
 # Accuracy of the approximate quantiles: relative rank error about 1/accuracy.
 QUANTILE_ACCURACY = 10_000
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Size of the distinct-count sketch: 2^14 registers, a relative standard error under 1%.
+SKETCH_BITS = 14
 
 
 def basket_summary(purchases: DataFrame) -> DataFrame:
@@ -76,4 +76,4 @@ def approx_distinct_baskets(purchases: DataFrame) -> DataFrame:
     """Exact line count and estimated distinct baskets per product and UTC day."""
     return purchases.groupBy("product_id", utc_date("transaction_time").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("transaction_id", DISTINCT_RSD).alias("baskets"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("transaction_id", F.lit(SKETCH_BITS))).alias("baskets"))

@@ -122,9 +122,9 @@ def _decoded(messages: DataFrame, fields, required: list[str], columns: list[str
     # De-duplicate before filtering: a filter on the validity flag above the
     # aggregate cannot be pushed under the JSON projection, so the payload is
     # parsed once per row and never re-parsed inside the filter.
-    typed = _typed(messages, fields, required).select(*COORDINATES, "timestamp", *columns, "_valid")
-    deduped = distinct_messages(typed, watermark=watermark) if watermark else distinct_messages(typed)
-    out = deduped.where(F.col("_valid")).drop("_valid")
+    typed = _typed(messages, fields, required).select("topic", *COORDINATES, "timestamp", *columns, "_valid")
+    deduped = distinct_messages(typed, ("topic", *COORDINATES), watermark)
+    out = deduped.where(F.col("_valid")).drop("topic", "_valid")
     return out if keep_timestamp else out.drop("timestamp")
 
 
@@ -144,8 +144,8 @@ def decode_purchases(messages: DataFrame, keep_timestamp: bool = False,
     ``quantity`` (integer).  The membership and supplement fields stay null
     when null, absent or of another kind.  Unknown fields are ignored.
     ``keep_timestamp`` also keeps the broker ``timestamp``.  For streams,
-    ``watermark`` (column, delay) replaces the default broker-time watermark
-    that bounds de-duplication state, e.g. ``("transaction_time", "10 minutes")``.
+    ``watermark`` (column, delay), e.g. ``("transaction_time", "10 minutes")``, drops
+    later lines and bounds the state; without it no line is ever dropped.
     """
     return _decoded(messages, PURCHASE_FIELDS, PURCHASE_REQUIRED, PURCHASE_COLUMNS, keep_timestamp,
                     watermark)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blendstream.functions.columns import format_time
-from blendstream.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS
+from blendstream.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS, RESTOCK_COLUMNS
 
 JSON_OPTIONS = {"ignoreNullFields": "false"}
 
@@ -33,3 +33,8 @@ def encode_product_messages(products: DataFrame, key: str = "line_no",
     """Products as product messages, one per row, keyed by ``key``."""
     return products.select(key, F.lit(topic).alias("topic"),
                            encode(products, PRODUCT_COLUMNS, ("event_time",)).alias("value"))
+
+
+def encode_restock_messages(events: DataFrame) -> DataFrame:
+    """Restock events as restock messages, one per row."""
+    return events.select(encode(events, RESTOCK_COLUMNS, ("event_time",)).alias("value"))

@@ -1,13 +1,16 @@
 """Named batch jobs: each reads a data folder and returns its result DataFrame.
 
 Every job takes ``(spark, folder)``, where ``folder`` holds the input tables
-(see :mod:`blendstream.plans.tables`), and returns a lazy DataFrame with the
-job's documented columns.  Nothing is collected to the driver.
+(see :mod:`blendstream.plans.tables`), and returns a DataFrame with the job's
+documented columns.  Jobs that quarantine or publish write their table or
+messages first, to fresh folders under the cluster's shared folder.  Nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blendstream.operators import (
     baskets, catalog, decode, delivery, encode, generate, inventory, pricing, reports, versions, windows,
@@ -15,6 +18,21 @@ from blendstream.operators import (
 from blendstream.plans import tables as t
 from blendstream.sources import exports, topics
 from blendstream.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS
+from blendstream.session import new_run_dir
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` as a table in a fresh shared folder and return that table."""
+    path = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _publish(messages: DataFrame, topic: str) -> str:
+    """Write the ``value`` texts as messages of ``topic`` landed in a fresh shared folder; returns the folder."""
+    path = new_run_dir(messages.sparkSession, f"topics/{topic}")
+    topics.write_topic(topics.to_messages(messages, topic, F.col("value")), path)
+    return path
 
 
 # Decoding and quarantine -------------------------------------------------------------
@@ -26,7 +44,7 @@ def decode_purchases(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase messages that cannot be decoded, with the raw payload."""
-    return decode.purchase_rejects(t.purchase_messages(spark, folder))
+    return _stored(decode.purchase_rejects(t.purchase_messages(spark, folder)), "purchase-quarantine")
 
 
 def decode_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +59,8 @@ def decode_restocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def topic_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Product and restock messages that cannot be decoded, with the raw payload."""
-    return decode.topic_rejects(t.product_messages(spark, folder), t.restock_messages(spark, folder))
+    return _stored(decode.topic_rejects(t.product_messages(spark, folder), t.restock_messages(spark, folder)),
+                   "topic-quarantine")
 
 
 # Pricing and product versions ------------------------------------------------------
@@ -238,7 +257,9 @@ def inventory_ledger(spark: SparkSession, folder: str) -> DataFrame:
 
 def restock_events(spark: SparkSession, folder: str) -> DataFrame:
     """Restock events implied by replaying sales against stock."""
-    return inventory.restock_events(_ledger(spark, folder)[0])
+    events = _stored(inventory.restock_events(_ledger(spark, folder)[0]), "restock-events")
+    _publish(encode.encode_restock_messages(events), topics.RESTOCKS_TOPIC)
+    return events
 
 
 def closing_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,14 +313,18 @@ def nearest_propensity_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def publish_catalog_messages(spark: SparkSession, folder: str) -> DataFrame:
     """One products-topic message per catalog product line."""
     products = catalog_products(spark, folder)
-    return encode.encode_product_messages(products)
+    messages = _stored(encode.encode_product_messages(products), "catalog-messages")
+    _publish(messages, topics.PRODUCTS_TOPIC)
+    return messages
 
 
 # Wire formats ------------------------------------------------------------------------
 
 def encode_purchase_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded purchase lines written back as JSON messages."""
-    return encode.encode_purchase_messages(t.purchases(spark, folder))
+    messages = _stored(encode.encode_purchase_messages(t.purchases(spark, folder)), "purchase-messages")
+    _publish(messages, topics.PURCHASES_TOPIC)
+    return messages
 
 
 def load_purchase_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,11 +412,13 @@ def sample_supplements(spark: SparkSession, folder: str) -> DataFrame:
 def generate_sales_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible batch of priced purchase lines from the catalog.
 
-    :func:`blendstream.operators.generate.generate_sales` gives the product
-    messages and restocks of the same data set alongside.
+    The product messages and restocks of the same data set are published alongside.
     """
     model, products = _model(spark, folder)
-    return generate.generate_purchases(spark, products, model).drop("txn_index", "line_no")
+    sales = generate.generate_sales(spark, products, model)
+    _publish(sales.product_messages, topics.PRODUCTS_TOPIC)
+    _publish(encode.encode_restock_messages(sales.restocks), topics.RESTOCKS_TOPIC)
+    return sales.purchases
 
 
 def export_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,13 +3,11 @@
 A data folder holds one Parquet table per name: the raw message logs
 ``product_messages``, ``purchase_messages`` and ``restock_messages``, the
 catalog file as ``catalog_rows`` and saved export files as
-``purchase_exports``.  Each can be a single ``NAME.parquet`` file or a folder.
+``purchase_exports``.  Each is called ``NAME.parquet``, a file or a folder of files.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from blendstream.operators.decode import decode_products, decode_purchases, decode_restocks
@@ -17,12 +15,8 @@ from blendstream.sources.topics import PRODUCTS_TOPIC, PURCHASES_TOPIC, RESTOCKS
 
 
 def table_path(folder: str, name: str) -> str:
-    """Path of table ``name`` in ``folder``: ``NAME.parquet`` or a folder called ``NAME``."""
-    single = f"{folder.rstrip('/')}/{name}.parquet"
-    plain = f"{folder.rstrip('/')}/{name}"
-    if not os.path.exists(single) and os.path.isdir(plain):
-        return plain
-    return single
+    """Path of table ``name`` in ``folder``, a path or URI: ``NAME.parquet``, a file or a folder of files."""
+    return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -35,7 +35,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job-owned tables.
 
     Taken from ``spark.checkpoint.dir`` when the cluster names one, else from
-    the context's checkpoint directory, else from the SQL warehouse folder.
+    the context's checkpoint directory.  Only a session on a single machine may
+    do without either; it then uses the SQL warehouse folder.
     Never a machine-local temporary folder.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
@@ -48,6 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
         ctx_dir = None
     if ctx_dir:
         return ctx_dir.rstrip("/")
+    if not spark.conf.get("spark.master", "").startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return warehouse.rstrip("/") + "/_blendstream"
 

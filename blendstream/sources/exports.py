@@ -12,18 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blendstream.functions.json import is_single, wrapped_payload
 from blendstream.operators.decode import PURCHASE_FIELDS, PURCHASE_REQUIRED, read_fields
 from blendstream.schemas import PURCHASE_COLUMNS
 
 
 def _parsed(exports: DataFrame) -> DataFrame:
-    body = F.col("body")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    is_single = F.variant_get(wrapped, "$[1]", "variant").isNull()
-    is_array = F.ltrim(body).startswith("[")
-    elements = F.try_variant_get(wrapped, "$[0]", "array<variant>")
-    return exports.select("export_id", "file_name",
-                          F.when(is_array & is_single, elements).alias("_elements"))
+    # The parse has a projection of its own, so each file is parsed once.
+    parsed = exports.select("export_id", "file_name", "body", wrapped_payload(F.col("body")).alias("_w"))
+    elements = F.try_variant_get(F.col("_w"), "$[0]", "array<variant>")
+    return parsed.select("export_id", "file_name",
+                         F.when(is_single(F.col("body"), F.col("_w"), "["), elements).alias("_elements"))
 
 
 def load_purchase_exports(exports: DataFrame) -> DataFrame:

@@ -14,14 +14,13 @@ more than once; :func:`distinct_messages` keeps one copy.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendstream.functions.columns import parse_time_text
-from blendstream.functions.json import as_string, field, payload_object, payload_text
+from blendstream.functions.json import as_string, field, payload_text, single_object, wrapped_payload
 from blendstream.schemas import MESSAGE_SCHEMA
 
 PRODUCTS_TOPIC = "shop.products"
@@ -60,32 +59,15 @@ def kafka_options(source: KafkaSource) -> dict[str, str]:
     return opts
 
 
-def _file_paths(location: str) -> tuple[str, dict[str, str]]:
-    """Folder and reader options for a message table stored as Parquet.
+def _stream_path(location: str) -> str:
+    """``location`` as a pattern, which file streams accept for a single file and a folder alike."""
+    return location if any(c in location for c in "*?[{") else f"{location[:-1]}[{location[-1]}]"
 
-    A single file is read through its folder with a name filter, which batch
-    and streaming file sources both accept.
-    """
-    if location.endswith(".parquet") and not os.path.isdir(location):
-        folder, name = os.path.split(location)
-        return folder or ".", {"pathGlobFilter": name}
-    return location, {}
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer partitions than cores.
 
-    A landed log of a few large row groups is read by a few tasks, and JSON
-    parsing is CPU-bound, so such a scan is shuffled round-robin first.  Large
-    inputs already have more partitions than cores and are left as they are.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(cores) if partitions < cores else df
+def _of_topics(messages: DataFrame, topics: str | list[str]) -> DataFrame:
+    """The rows of the chosen topics; rows that name no topic are kept."""
+    names = topics.split(",") if isinstance(topics, str) else topics
+    return messages.where(F.col("topic").isNull() | F.col("topic").isin(*names))
 
 
 def read_topic(spark: SparkSession, source: str | KafkaSource, topics: str | list[str]) -> DataFrame:
@@ -99,8 +81,7 @@ def read_topic(spark: SparkSession, source: str | KafkaSource, topics: str | lis
                 .option("subscribe", names)
                 .option("startingOffsets", "earliest").option("endingOffsets", "latest")
                 .load().select(*MESSAGE_COLUMNS))
-    folder, opts = _file_paths(source)
-    return spread(spark.read.schema(MESSAGE_SCHEMA).options(**opts).parquet(folder))
+    return _of_topics(spark.read.schema(MESSAGE_SCHEMA).parquet(source), topics)
 
 
 def stream_topic(spark: SparkSession, source: str | KafkaSource, topics: str | list[str],
@@ -119,30 +100,24 @@ def stream_topic(spark: SparkSession, source: str | KafkaSource, topics: str | l
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.load().select(*MESSAGE_COLUMNS)
-    folder, opts = _file_paths(source)
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**opts)
+    # A stream would wait for a missing table; a batch read of it raises an error.
+    spark.read.schema(MESSAGE_SCHEMA).parquet(source)
+    reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
-
-
-# How far behind the newest broker timestamp a repeated copy may still arrive
-# in a stream.  Broker timestamps follow arrival order, so this is a bound on
-# redelivery delay, not on event-time lateness.
-REDELIVERY_DELAY = "1 hour"
+    return _of_topics(reader.parquet(_stream_path(source)), topics)
 
 
 def distinct_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "offset"),
-                      watermark: tuple[str, str] = ("timestamp", REDELIVERY_DELAY)) -> DataFrame:
+                      watermark: tuple[str, str] | None = None) -> DataFrame:
     """One row per message: landed copies share (partition, offset) and are identical.
 
-    In a stream the de-duplication state is bounded by a watermark, by
-    default on the broker ``timestamp``: copies share it, so a copy arriving
-    later than the delay is recognised as old and dropped rather than kept
-    forever in state.  A stream may define only one watermark, so a job that
-    needs an event-time watermark passes it here instead.
+    A stream remembers every message's coordinates, so a message counts once
+    however far its partition lags and however late a copy arrives.  With
+    ``watermark`` (time column, delay) rows later than the delay are dropped and
+    forgotten instead, which only suits jobs that drop late rows anyway.
     """
-    if messages.isStreaming:
+    if messages.isStreaming and watermark:
         column, delay = watermark
         return messages.withWatermark(column, delay).dropDuplicates(list(keys) + [column])
     return messages.dropDuplicates(list(keys))
@@ -160,9 +135,10 @@ def topic_feed(*message_tables: DataFrame) -> DataFrame:
         else message_tables[0]
     for more in message_tables[2:]:
         feed = feed.unionByName(more)
-    text = payload_text(F.col("value"))
-    parsed = feed.select("topic", "partition", "offset", "timestamp",
-                         text.alias("payload"), payload_object(text).alias("obj"))
+    coordinates = ["topic", "partition", "offset", "timestamp"]
+    parsed = feed.select(*coordinates, payload_text(F.col("value")).alias("payload")) \
+        .select(*coordinates, "payload", wrapped_payload(F.col("payload")).alias("wrapped")) \
+        .select(*coordinates, "payload", single_object(F.col("payload"), F.col("wrapped")).alias("obj"))
     time_field = F.when(F.col("topic") == PURCHASES_TOPIC, field(F.col("obj"), "transaction_time")) \
         .otherwise(field(F.col("obj"), "event_time"))
     typed = parsed.select(

@@ -5,8 +5,8 @@ the same operators as the batch jobs, and writes with a checkpoint, so a
 stop and restart neither loses nor repeats input.  Sinks:
 
 * **complete-mode reports** (sliding windows, running totals) are handed to
-  ``foreachBatch``: each trigger overwrites the result table and prints the
-  top rows, so no sink ever pulls the whole result to the driver;
+  ``foreachBatch``: each trigger writes a new copy of the result table and prints
+  the top rows, so no sink ever pulls the whole result to the driver;
 * **ingested tables** use the Parquet file sink, which commits files
   exactly once through its own log;
 * **merges and rollups** run per micro-batch in ``foreachBatch`` and write to
@@ -138,8 +138,11 @@ def _show_top(df: DataFrame, order, rows: int) -> None:
     df.orderBy(*order).drop("_sales").show(rows, truncate=False)
 
 
-def _overwrite(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _replace(df: DataFrame, path: str, batch_id: int) -> str:
+    """Write the whole new result to a folder of its own, so readers never find it half-written."""
+    folder = f"{path}/batch={batch_id:012d}"
+    df.write.mode("overwrite").parquet(folder)
+    return folder
 
 
 def sliding_window_report(messages: DataFrame, result_path: str, checkpoint: str,
@@ -147,17 +150,15 @@ def sliding_window_report(messages: DataFrame, result_path: str, checkpoint: str
                           show_rows: int = 10) -> StreamingQuery:
     """Sliding-window sales, fully re-emitted each trigger (complete mode).
 
-    Complete mode re-emits every window and counts late lines too, since
-    Spark ignores the event-time watermark for complete-mode aggregates.  A
-    stream may define only one watermark, so the job's watermark bounds the
-    de-duplication state by broker time; use :func:`sliding_window_append`
-    for the 10-minute event-time watermark that closes windows.
+    The 10-minute watermark on the sale time is declared after de-duplication.
+    Complete mode keeps every window, so late lines still count; use
+    :func:`sliding_window_append` to close windows and drop late lines.
     """
-    sales = windows.sliding_sales(decode.decode_purchases(messages))
+    sales = windows.sliding_sales(decode.decode_purchases(messages), watermark=windows.WATERMARK)
     report = windows.format_window_report(sales)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, result_path)
+        _replace(batch, result_path, batch_id)
         if show_rows:
             _show_top(batch, [F.col("start").desc(), F.col("_sales").desc(), F.col("product_id")],
                       show_rows)
@@ -174,7 +175,7 @@ def running_totals_report(messages: DataFrame, result_path: str, checkpoint: str
     report = reports.format_report(totals, units="quantity", units_as="drinks")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        _overwrite(batch, result_path)
+        _replace(batch, result_path, batch_id)
         if show_rows:
             _show_top(batch, [F.col("_sales").desc(), F.col("product_id")], show_rows)
 
@@ -182,16 +183,22 @@ def running_totals_report(messages: DataFrame, result_path: str, checkpoint: str
     return _start(_trigger(writer, trigger, available_now), checkpoint)
 
 
-def live_window_table(messages: DataFrame, name: str, checkpoint: str, available_now: bool = False,
-                      trigger: str = "1 minute") -> StreamingQuery:
-    """Sliding-window sales kept as an in-memory result table ``name``, readable by SQL.
+def live_window_table(messages: DataFrame, name: str, result_path: str, checkpoint: str,
+                      available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
+    """Sliding-window sales kept as a live table ``name``, read by SQL while the stream runs.
 
-    The whole result lives in driver memory and is replaced at each trigger;
-    ``query.status`` and ``query.lastProgress`` show the query's state.
+    Each trigger writes the whole result to shared storage and points the table
+    at it; ``query.status`` and ``query.lastProgress`` show the query's state.
     """
-    sales = windows.sliding_sales(decode.decode_purchases(messages))
+    spark = messages.sparkSession
+    sales = windows.sliding_sales(decode.decode_purchases(messages), watermark=windows.WATERMARK)
     report = windows.format_window_report(sales).drop("_sales")
-    writer = report.writeStream.outputMode("complete").format("memory")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        folder = _replace(batch, result_path, batch_id)
+        spark.read.schema(batch.schema).parquet(folder).createOrReplaceTempView(name)
+
+    writer = report.writeStream.outputMode("complete").foreachBatch(publish)
     return _start(_trigger(writer, trigger, available_now), checkpoint, name)
 
 

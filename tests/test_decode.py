@@ -56,3 +56,13 @@ def test_repeated_messages_count_once(spark):
 def test_identical_payloads_at_different_offsets_both_count(spark):
     msgs = messages(spark, [GOOD, GOOD])
     assert decode_purchases(msgs).count() == 2
+
+
+def test_only_one_whole_json_object_is_accepted(spark):
+    """The broken payloads are made up for this test."""
+    good = ('{"transaction_time": "2026-03-02 10:00:00", "transaction_id": "1", "product_id": "P", "price": 1, '
+            '"quantity": 1, "total_purchase": 1}')
+    accepted = [good, "\n" + good, "\t" + good, f" \r\n{good}\n "]
+    rejected = [good + "] junk", good + ", 1", good + "," + good, good + " junk", f"[{good}]", "\x0b" + good, "{", ""]
+    found = decode_purchases(messages(spark, accepted + rejected)).collect()
+    assert sorted(r["offset"] for r in found) == list(range(len(accepted)))

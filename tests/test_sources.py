@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from blendstream.operators import reports
 from blendstream.operators.ordered import first_per_key
 from blendstream.plans import batch, table_sql, tables
-from blendstream.sources.topics import KafkaSource, kafka_options
-from tests.helpers import row_set
+from blendstream.sources import exports
+from blendstream.sources.topics import KafkaSource, kafka_options, read_topic, stream_topic
+from tests.helpers import messages, row_set
 
 
 def test_kafka_options_plaintext_and_scram():
@@ -48,3 +50,26 @@ def test_window_form_of_product_sales_agrees(spark, sf001):
                            ["product_id"], ["line_rank"])
     assert by_key.where(F.col("line_rank") != 1).count() == 0
     assert by_key.count() == first.count()
+
+
+def test_a_folder_reads_alike_by_path_and_uri(spark, scratch_dir):
+    made = messages(spark, ["{}"] * 5).unionByName(messages(spark, ["{}"] * 3, topic="shop.restocks"))
+    made.repartition(3).write.parquet(f"{scratch_dir}/log.parquet")
+    for place in (f"{scratch_dir}/log.parquet", f"file://{scratch_dir}/log.parquet"):
+        assert read_topic(spark, place, "shop.purchases").count() == 5
+        assert read_topic(spark, place, ["shop.purchases", "shop.restocks"]).count() == 8
+        query = stream_topic(spark, place, "shop.purchases").writeStream.format("memory") \
+            .queryName("by_place").trigger(availableNow=True).start()
+        query.awaitTermination()
+        assert spark.table("by_place").count() == 5
+    with pytest.raises(AnalysisException):
+        read_topic(spark, f"file://{scratch_dir}/none.parquet", "shop.purchases")
+    with pytest.raises(AnalysisException):
+        stream_topic(spark, f"file://{scratch_dir}/none.parquet", "shop.purchases")
+
+
+def test_export_bodies_must_be_one_whole_array(spark):
+    """The broken files are made up for this test."""
+    bodies = ['[{"a": 1}]', '\n\t[{"a": 1}]', '[{"a": 1}]] junk', '[{"a": 1}] junk', '[{"a": 1}', '{"a": 1}']
+    rows = spark.createDataFrame([(i, str(i), b) for i, b in enumerate(bodies)], "export_id long, file_name string, body string")
+    assert sorted(r["export_id"] for r in exports.export_rejects(rows).collect()) == [2, 3, 4, 5]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from blendstream.operators import decode, inventory, reports, versions
+from blendstream.operators import decode, inventory, reports, versions, windows
 from blendstream.plans import tables
 from blendstream.sources.topics import stream_topic
 from blendstream.streaming import jobs, restocks
@@ -33,7 +33,7 @@ def test_running_totals_survive_restart(spark, sf001, scratch_dir):
     for _ in range(2):
         q = jobs.running_totals_report(_stream(spark, folder), out, ck, available_now=True, show_rows=0)
         q.awaitTermination()
-    got = {r["product_id"]: r["_sales"] for r in spark.read.parquet(out).collect()}
+    got = {r["product_id"]: r["_sales"] for r in jobs.latest_snapshot(spark, out).collect()}
     expected = {r["product_id"]: r["sales"] for r in reports.product_sales(tables.purchases(spark, sf001)).collect()}
     assert got == expected
 
@@ -82,3 +82,19 @@ def test_minute_rollup_stream_with_compaction(spark, sf001, scratch_dir):
     jobs.minute_rollup_stream(_stream(spark, folder), product_versions, path, ck, available_now=True) \
         .awaitTermination()
     assert row_set(jobs.read_rollup(spark, path).collect()) == expected
+
+
+def test_lagging_partitions_lose_no_lines(spark, sf001, scratch_dir):
+    """One topic partition per micro-batch: the later ones are weeks behind the newest message seen."""
+    msgs = tables.purchase_messages(spark, sf001)
+    folder = f"{scratch_dir}/by-partition"
+    for (number,) in msgs.select("partition").distinct().orderBy("partition").collect():
+        msgs.where(F.col("partition") == number).coalesce(1).write.parquet(f"{folder}/p={number}")
+    expected = windows.format_window_report(windows.sliding_sales(tables.purchases(spark, sf001))).collect()
+    jobs.sliding_window_report(_stream(spark, folder), f"{scratch_dir}/windows", f"{scratch_dir}/ck1",
+                               available_now=True, show_rows=0).awaitTermination()
+    assert row_set(jobs.latest_snapshot(spark, f"{scratch_dir}/windows").collect()) == row_set(expected)
+    query = jobs.live_window_table(_stream(spark, folder), "live_sales", f"{scratch_dir}/live", f"{scratch_dir}/ck2",
+                                   available_now=True)
+    query.awaitTermination()
+    assert row_set(spark.sql("SELECT * FROM live_sales").collect()) == row_set([r[:-1] for r in expected])
