@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from blendstream.session import new_run_dir
 
 # Words are runs of anything but ASCII white space (space and U+0009 to U+000D).
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-# Texts are handled in slices of about this many characters, so that a worker's
+# Texts are handled in slices of about this many bytes, so that a worker's
 # arrays stay small however many rows Arrow puts in a batch.
-SLICE_CHARS = 2_000_000
+SLICE_BYTES = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,18 +49,15 @@ def id_hash(col: str = "doc_id", modulus: int = 4) -> Column:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
-                limit: int = SLICE_CHARS) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
-    """Cut Arrow batches into slices of about ``limit`` characters, each with its texts."""
+                limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str | None]]]:
+    """Cut Arrow batches into slices of about ``limit`` bytes of text, each with its texts."""
     for batch in batches:
-        texts = batch.column(column).to_pylist()
-        start = size = 0
-        for i, text in enumerate(texts):
-            size += len(text) if text else 0
-            if size >= limit:
-                yield batch.slice(start, i + 1 - start), texts[start:i + 1]
-                start, size = i + 1, 0
-        if start < len(texts):
-            yield batch.slice(start), texts[start:]
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        cuts = (np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // limit)) + 1).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            if start < end:
+                part = batch.slice(start, end - start)
+                yield part, part.column(column).to_pylist()
 
 
 def words(text: str | None) -> list[bytes]:

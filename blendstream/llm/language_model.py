@@ -31,7 +31,7 @@ LEAST_DIVERGENCE = 0.01
 PRIOR = 20.0
 # Words of at least this share of all words, at most two million, are looked up in every task.
 COMMON_SHARE = 5e-7
-WORDS_HELD = 300_000
+WORDS_HELD = 100_000
 LANES = 4096
 END = b"\n"
 
