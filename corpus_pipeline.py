@@ -14,7 +14,8 @@ from blendstream.llm.common import read_table, written
 from blendstream.llm.language import with_known_language
 from blendstream.llm.mixing import in_training_order
 from blendstream.llm.near_duplicates import without_near_duplicates
-from blendstream.llm.packing import packed_digest
+from blendstream.llm.packing import pack_documents
+from blendstream.llm.tokens import default_vocabulary
 from blendstream.llm.toxicity import without_toxic
 
 
@@ -39,8 +40,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences."""
-    return packed_digest(docs)
+    """Pack the documents into sequences of token ids."""
+    return pack_documents(docs, default_vocabulary())
 
 
 STAGES = [("language", identify_language), ("toxicity", remove_toxic), ("near duplicates", remove_near_duplicates),
