@@ -17,14 +17,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blendstream.llm.common import id_hash, read_table, text_slices, words, written
 
 LONGEST_CONTEXT = 6
-# A context must make up this share of all bytes, so at most 200,000 of each length are kept.
-LEAST_SHARE = 5e-6
+# Occurrences that a kept context has at least, whatever the size of the corpus: more text gives a larger tree.
+LEAST_COUNT = 50
 # Nats by which a kept context's predictions differ from its suffix's, at least.
 LEAST_DIVERGENCE = 0.01
 # Observations that the suffix's prediction is worth in a context's own.
@@ -32,7 +32,6 @@ PRIOR = 20.0
 # Words of at least this share of all words, at most two million, are looked up in every task.
 COMMON_SHARE = 5e-7
 WORDS_HELD = 100_000
-LANES = 4096
 END = b"\n"
 
 
@@ -49,6 +48,14 @@ def byte_stream(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.n
     return np.frombuffer(b"".join(parts), np.uint8), starts, predicted
 
 
+def run_codes(stream: np.ndarray) -> np.ndarray:
+    """Every byte after the first few, with the longest context before it, as one number."""
+    codes = np.zeros(len(stream) - LONGEST_CONTEXT, np.int64)
+    for i in range(LONGEST_CONTEXT + 1):
+        codes = codes << 8 | stream[i:i + len(codes)]
+    return codes
+
+
 def word_hashes(tokens: Iterable[bytes], count: int) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, count).view(np.int64)
 
@@ -63,10 +70,7 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
             for t in tokens:
                 seen.update(t)
             stream, _, predicted = byte_stream(tokens)
-            codes = np.zeros(len(stream) - LONGEST_CONTEXT, np.int64)
-            for i in range(LONGEST_CONTEXT + 1):
-                codes = codes << 8 | stream[i:i + len(codes)]
-            runs = pc.value_counts(pa.array(codes[predicted[LONGEST_CONTEXT:]]))
+            runs = pc.value_counts(pa.array(run_codes(stream)[predicted[LONGEST_CONTEXT:]]))
             yield as_batch(1, runs.field("values"), runs.field("counts"))
             if len(seen) > WORDS_HELD:
                 yield word_batch(seen)
@@ -83,89 +87,100 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 @dataclass
-class SuffixTree:
-    """``follow[state, kind]`` is the next state, ``chance`` the log10 probability; ``kinds`` groups rare bytes."""
+class Level:
+    """The kept contexts of one length; keys are sorted, and all chances are log10 probabilities.
+
+    ``keys`` are contexts and a byte seen after them.  All other bytes share the
+    ``rest`` of their context, as its longest kept suffix predicts them.
+    """
+
+    keys: np.ndarray
+    chances: np.ndarray
+    contexts: np.ndarray
+    rest: np.ndarray
 
-    kinds: np.ndarray
-    within: np.ndarray
-    follow: np.ndarray
-    chance: np.ndarray
+
+@dataclass
+class SuffixTree:
+    """Kept contexts by length, from 1; ``root`` predicts a byte without any."""
+
+    levels: list[Level]
+    root: np.ndarray
+
+    def chances(self, runs: np.ndarray) -> np.ndarray:
+        """The log10 probability of each run's last byte after the bytes before it."""
+        out, left = np.zeros(len(runs)), np.arange(len(runs))
+        for length in range(len(self.levels), 0, -1):
+            level = self.levels[length - 1]
+            if not len(level.keys):
+                continue
+            key = runs[left] & ((1 << 8 * (length + 1)) - 1)
+            place = np.minimum(np.searchsorted(level.keys, key), len(level.keys) - 1)
+            seen = level.keys[place] == key
+            out[left[seen]] += level.chances[place[seen]]
+            left, context = left[~seen], key[~seen] >> 8
+            place = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
+            out[left] += np.where(level.contexts[place] == context, level.rest[place], 0)
+        out[left] += self.root[runs[left] & 255]
+        return out
+
+    @property
+    def chance(self) -> np.ndarray:
+        """The log10 probability of every byte after each kept context, one row per context."""
+        contexts = np.concatenate([[0], *[level.contexts for level in self.levels]]).astype(np.int64)
+        return self.chances((contexts[:, None] << 8 | np.arange(256)).ravel()).reshape(-1, 256)
 
     def score(self, stream: np.ndarray) -> np.ndarray:
-        """The log10 probability of every byte, many stretches of the stream side by side.
-
-        Each stretch first reads the few bytes before it, after which its state is right.
-        """
-        kinds = self.kinds[stream]
-        width = -(-len(kinds) // LANES)
-        padded = np.zeros(LONGEST_CONTEXT + width * LANES, np.uint8)
-        padded[:LONGEST_CONTEXT] = self.kinds[END[0]]
-        padded[LONGEST_CONTEXT:LONGEST_CONTEXT + len(kinds)] = kinds
-        begins, state = np.arange(LANES) * width, np.zeros(LANES, np.int32)
-        out = np.empty((width, LANES), np.float32)
-        for i in range(LONGEST_CONTEXT):
-            state = self.follow[state, padded[begins + i]]
-        for i in range(width):
-            now = padded[begins + (i + LONGEST_CONTEXT)]
-            out[i] = self.chance[state, now]
-            state = self.follow[state, now]
-        return out.T.ravel()[:len(stream)] + self.within[stream]
+        """The log10 probability of every byte; the first few, which lack a whole context, get 0."""
+        runs = pa.array(run_codes(stream)).dictionary_encode()
+        found = self.chances(runs.dictionary.to_numpy())
+        return np.concatenate([np.zeros(LONGEST_CONTEXT), found[runs.indices.to_numpy()]])
 
 
 def context_counts(runs: DataFrame, total: int) -> pa.Table:
-    """(length, key, n) of every byte after every common context; the key is context and byte."""
-    least, found = total * LEAST_SHARE, None
+    """(length, key, chance, rest) of every byte seen after a kept context; the key is context and byte.
+
+    Contexts are tested where their counts lie, shorter ones first; only kept
+    ones are collected.
+    """
+    counts = {}
     for length in range(LONGEST_CONTEXT, -1, -1):
         # Each length is counted from the longer runs before it, which are written so as to be counted once.
-        runs = written(runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("key"))
-                       .agg(F.sum("n").alias("n")), "context-counts")
-        common = runs.groupBy(F.shiftright("key", 8).alias("context")).agg(F.sum("n").alias("total")).where(F.col("total") >= least)
-        level = runs.withColumn("context", F.shiftright("key", 8)).join(common, "context").select(
-            F.lit(length).alias("length"), "key", "n")
-        found = level if found is None else found.unionAll(level)
+        counts[length] = runs = written(runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("key"))
+                                        .agg(F.sum("n").alias("n")), "context-counts")
+    # What the longest kept suffix predicts for every byte seen after a common context.
+    shorter = counts[0].select("key", ((F.col("n") + 1) / F.lit(total + 256.0)).alias("chance"))
+    found = shorter.select(F.lit(0).alias("length"), "key", "chance", F.lit(1.0).alias("rest"))
+    of_context = Window.partitionBy("context")
+    for length in range(1, LONGEST_CONTEXT + 1):
+        common = counts[length].withColumn("context", F.shiftright("key", 8)) \
+            .withColumn("times", F.sum("n").over(of_context)).where(F.col("times") >= LEAST_COUNT) \
+            .withColumn("suffix", F.col("key").bitwiseAND((1 << 8 * length) - 1))
+        own = common.join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("expected")), "suffix") \
+            .withColumn("rest", PRIOR / (F.col("times") + PRIOR)) \
+            .withColumn("own", (F.col("n") + PRIOR * F.col("expected")) / (F.col("times") + PRIOR))
+        unseen = F.greatest(1 - F.sum("expected").over(of_context), F.lit(0.0))
+        divergence = F.sum(F.col("own") * F.log(F.col("own") / F.col("expected"))).over(of_context) \
+            + unseen * F.col("rest") * F.log("rest")
+        level = written(own.withColumn("kept", divergence >= LEAST_DIVERGENCE).select(
+            "key", F.when(F.col("kept"), F.col("own")).otherwise(F.col("expected")).alias("chance"), "rest", "kept"), "contexts")
+        found = found.unionAll(level.where("kept").select(F.lit(length).alias("length"), "key", "chance", "rest"))
+        shorter = level
     return found.toArrow()
 
 
 def build_tree(counts: pa.Table, total: int) -> SuffixTree:
-    """Keep the contexts that diverge and join them to an automaton over their prefixes."""
-    length, key, n = (counts.column(c).to_numpy() for c in ("length", "key", "n"))
-    single = np.zeros(256)
-    single[key[length == 0]] = n[length == 0]
-    common = np.flatnonzero(single >= max(1, total * LEAST_SHARE))
-    kinds = np.full(256, len(common), np.uint8)
-    kinds[common] = np.arange(len(common))
-    rare, within = kinds == len(common), np.zeros(256, np.float32)
-    within[rare] = np.log10((single[rare] + 1) / (single[rare].sum() + rare.sum()))
-    size = len(common) + 1
-    root = np.bincount(kinds, single + 1, size)
-    kept = {b"": root / root.sum()}
-    order = np.lexsort((key, length))
-    length, key, n = length[order], key[order], n[order]
-    cuts = np.flatnonzero(np.diff(length) | np.diff(key >> 8)) + 1
-    for rows in np.split(np.arange(len(key)), cuts):
-        depth = int(length[rows[0]]) if len(rows) else 0
-        if not depth:
-            continue
-        context = int(key[rows[0]] >> 8).to_bytes(depth, "big")
-        suffix = next(context[i:] for i in range(1, depth + 1) if context[i:] in kept)
-        seen = np.bincount(kinds[key[rows] & 255], n[rows], size)
-        own = (seen + PRIOR * kept[suffix]) / (seen.sum() + PRIOR)
-        if (own * np.log(own / kept[suffix])).sum() >= LEAST_DIVERGENCE:
-            kept[context] = own
-    states = sorted({c[:i] for c in kept for i in range(len(c) + 1)}, key=lambda c: (len(c), c))
-    number = {c: i for i, c in enumerate(states)}
-    follow, chance = np.zeros((len(states), size), np.int32), np.empty((len(states), size), np.float32)
-    for i, context in enumerate(states):
-        suffix = next((context[j:] for j in range(1, len(context) + 1) if context[j:] in number), None)
-        if suffix is not None:
-            follow[i], chance[i] = follow[number[suffix]], chance[number[suffix]]
-        if context in kept:
-            chance[i] = np.log10(kept[context])
-        for kind, byte in enumerate(common):
-            after = number.get(context + bytes([byte]))
-            if after is not None:
-                follow[i, kind] = after
-    return SuffixTree(kinds, within, follow, chance)
+    """Sort the kept contexts of each length for look-up."""
+    root, levels = np.full(256, 1 / (total + 256)), []
+    for length in range(LONGEST_CONTEXT + 1):
+        level = counts.filter(pc.equal(counts.column("length"), length)).sort_by("key")
+        key, chance, rest = (level.column(c).to_numpy() for c in ("key", "chance", "rest"))
+        if length:
+            contexts, first = np.unique(key >> 8, return_index=True)
+            levels.append(Level(key, np.log10(chance).astype(np.float32), contexts, np.log10(rest[first]).astype(np.float32)))
+        else:
+            root[key] = chance
+    return SuffixTree(levels, np.log10(root))
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:

@@ -186,6 +186,15 @@ def test_byte_probabilities_add_up(spark):
     assert np.allclose((10.0 ** tree.chance).sum(1), 1, atol=1e-4)
 
 
+def test_contexts_are_kept_however_large_the_corpus(spark):
+    common, seldom = int.from_bytes(b"eeeeeee", "big"), int.from_bytes(b"abcdefg", "big")
+    runs = spark.createDataFrame([(common, 10 ** 10), (seldom, 1000)], "key long, n long")
+    total = 10 ** 10 + 1000
+    tree = language_model.build_tree(language_model.context_counts(runs, total), total)
+    text = np.frombuffer(b"abcdefg", np.uint8)
+    assert tree.score(text)[-1] > np.log10(0.9)
+
+
 @pytest.mark.parametrize("job", [packing.packed_digest, near_duplicates.near_duplicate_groups, mixing.mix_sources,
                                  mixing.in_training_order, language.with_known_language,
                                  lambda d: language_model.score_documents(d, d)])
