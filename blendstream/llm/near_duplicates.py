@@ -26,6 +26,8 @@ BANDS, VALUES_PER_BAND = 36, 5
 PERMUTATIONS = BANDS * VALUES_PER_BAND // 2
 # Shingles that one comparing task holds of each side of a block.
 SHINGLES_PER_BLOCK = 400_000
+# Texts of each side, however short: a task's matrices grow with the square of their number.
+TEXTS_PER_BLOCK = 1_500
 COLUMNS_PER_PRODUCT = 4096
 
 
@@ -123,13 +125,19 @@ def links_within(sets: list[np.ndarray], sides: np.ndarray) -> Iterator[tuple[in
             todo.extend(new.tolist())
 
 
+def family_blocks(texts: DataFrame) -> DataFrame:
+    """How many ``blocks`` each family is cut into, so that none holds too many shingles or texts."""
+    most = F.greatest(F.sum("n_shingles") / SHINGLES_PER_BLOCK, F.count(F.lit(1)) / TEXTS_PER_BLOCK)
+    return texts.groupBy("family").agg(F.ceil(most).cast("int").alias("blocks"))
+
+
 def confirmed_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) between similar texts of the same candidate ``family``.
 
     A family larger than one block is compared block against block, so a task
     holds two blocks at most, whatever the family's size.
     """
-    sizes = texts.groupBy("family").agg(F.ceil(F.sum("n_shingles") / SHINGLES_PER_BLOCK).cast("int").alias("blocks"))
+    sizes = family_blocks(texts)
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     spread = texts.join(sizes, "family").select("family", "doc_id", "text", own.alias("own"), other.alias("other")) \

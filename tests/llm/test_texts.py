@@ -100,6 +100,11 @@ def test_near_duplicate_groups_match_all_pairs(spark, monkeypatch, block):
     assert sorted(map(tuple, rows)) == brute_groups(texts)
 
 
+def test_large_families_of_short_texts_are_cut_into_blocks(spark):
+    texts = spark.range(30_000).selectExpr("id % 2 as family", "26 as n_shingles")
+    assert all(15_000 / r["blocks"] <= 2_000 for r in near_duplicates.family_blocks(texts).collect())
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = table(spark, ["a b c d e f", "a b c d e f", "other words stand here", None])
     kept = near_duplicates.without_near_duplicates(docs.unionAll(docs))
