@@ -114,9 +114,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
                          F.array_compact(F.array(*progress)).alias("positions"))
 
 
-def in_training_order(docs: DataFrame, **options) -> DataFrame:
+def in_training_order(docs: DataFrame, position: str | None = None, **options) -> DataFrame:
     """The documents of the mix in training order, with the columns of ``docs``.
 
+    The order of rows is lost once they are stored in several files; a column
+    named ``position``, if asked for, keeps each row's place from 0 to 1.
+
     A document appears once for every pass the mix takes over it; a last pass over
     less than half of it is left out.  Documents without an id are left out.
     """
@@ -125,7 +128,8 @@ def in_training_order(docs: DataFrame, **options) -> DataFrame:
     due = mixed.where(F.col("taken") > 0).select(
         F.col("doc_id").alias("_id"), F.explode(F.slice("positions", F.lit(1), passes)).alias("_position")).distinct()
     chosen = docs.join(due, docs["doc_id"] == due["_id"])
-    return chosen.repartitionByRange(F.col("_position")).sortWithinPartitions("_position").select(*docs.columns)
+    return chosen.repartitionByRange(F.col("_position")).sortWithinPartitions("_position") \
+        .select(*docs.columns, *([F.col("_position").alias(position)] if position else []))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,9 @@ from blendstream.llm.packing import pack_documents
 from blendstream.llm.tokens import default_vocabulary
 from blendstream.llm.toxicity import without_toxic
 
+# Holds each document's place in the training order between mixing and packing.
+POSITION = "training_position"
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the documents whose language can be told."""
@@ -36,12 +39,13 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take documents by their sources' shares, in training order; some appear twice."""
-    return in_training_order(docs)
+    return in_training_order(docs, position=POSITION)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of token ids."""
-    return pack_documents(docs, default_vocabulary())
+    """Pack the documents into sequences of token ids, numbered in training order."""
+    ordered = docs.repartitionByRange(POSITION).sortWithinPartitions(POSITION)
+    return pack_documents(ordered, default_vocabulary())
 
 
 STAGES = [("language", identify_language), ("toxicity", remove_toxic), ("near duplicates", remove_near_duplicates),
