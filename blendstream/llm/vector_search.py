@@ -4,7 +4,8 @@ A sample of the vectors gives a neighbour graph.  The graph is divided into
 equally large parts that cut few neighbours apart, and a small classifier learns
 to tell from a vector in which parts its neighbours lie.  All vectors are filed
 under their most probable part; a query looks into its several most probable
-parts, and what it finds there is ranked by the exact measure.
+parts, and what it finds there is ranked by the exact measure.  A query that finds
+too few vectors there looks into all parts.
 """
 
 from __future__ import annotations
@@ -127,7 +128,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
 
     The partitions are learned from about ``sample_rows`` vectors, chosen by a hash;
     every vector is filed and searched.  ``recall`` is the share of true neighbours
-    that the sample itself finds again.
+    that the sample itself finds again.  A query gets fewer than ``count`` rows only
+    if there are fewer other vectors.
     """
     good, dimension = usable(vectors)
     good = written(good.distinct(), "search-vectors")
@@ -149,19 +151,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
         found = data.mapInArrow(run, with_columns(good, "parts array<int>"))
         return written(found.select("vec_id", "embedding", F.explode("parts").alias("part")), "filed-vectors")
 
-    index, routed = filed(good, 1), filed(asked, router.probes)
+    index = filed(good, 1)
 
     def blocks(data: DataFrame, size: int, name: str) -> DataFrame:
         return data.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / size).cast("int").alias(name))
 
-    # Parts are few, so their numbers of blocks can go to every task.
-    grid = F.broadcast(blocks(index, CANDIDATES_PER_BLOCK, "columns").join(blocks(routed, QUERIES_PER_BLOCK, "rows"), "part"))
-
-    def dealt(data: DataFrame, own: str, other: str) -> DataFrame:
-        return data.join(grid, "part").select(
-            "part", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "vec_id", "embedding")
-
     def search(asking: pa.Table, candidates: pa.Table) -> pa.Table:
         found = [best_of(asking.slice(s, QUERIES_PER_STRIP), candidates) for s in range(0, len(asking), QUERIES_PER_STRIP)]
         return pa.concat_tables(found) if found else empty
@@ -184,12 +178,32 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
             found.append((np.full(len(top), query), ids[some[top]], score[top]))
         return pa.table(dict(zip(["query_id", "vec_id", "score"], map(np.concatenate, zip(*found)))))
 
-    keys = ["part", "rows", "columns"]
-    found = dealt(routed, "rows", "columns").groupBy(*keys).cogroup(dealt(index, "columns", "rows").groupBy(*keys)) \
-        .applyInArrow(search, "query_id long, vec_id long, score double")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count) \
-        .select("query_id", "rank", "vec_id", "score")
+    def nearest(routed: DataFrame) -> DataFrame:
+        # Parts are few, so their numbers of blocks can go to every task.
+        grid = F.broadcast(blocks(index, CANDIDATES_PER_BLOCK, "columns").join(blocks(routed, QUERIES_PER_BLOCK, "rows"), "part"))
+
+        def dealt(data: DataFrame, own: str, other: str) -> DataFrame:
+            return data.join(grid, "part").select(
+                "part", F.pmod(F.xxhash64("vec_id"), F.col(own)).cast("int").alias(own),
+                F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other), "vec_id", "embedding")
+
+        keys = ["part", "rows", "columns"]
+        found = dealt(routed, "rows", "columns").groupBy(*keys).cogroup(dealt(index, "columns", "rows").groupBy(*keys)) \
+            .applyInArrow(search, "query_id long, vec_id long, score double")
+        order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count) \
+            .select("query_id", "rank", "vec_id", "score")
+
+    found = nearest(filed(asked, router.probes))
+    if router.probes >= parts:
+        return found
+    found = written(found, "neighbours")
+    complete = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
+    short = written(asked.join(complete, "vec_id", "left_anti"), "short-queries")
+    if short.isEmpty():
+        return found
+    return found.join(complete.withColumnRenamed("vec_id", "query_id"), "query_id", "left_semi") \
+        .select(*found.columns).unionAll(nearest(filed(short, parts)))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:

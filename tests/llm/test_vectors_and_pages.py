@@ -61,6 +61,15 @@ def test_search_finds_the_nearest(spark, monkeypatch):
     assert vector_search.nearest_neighbours(few, few.where("vec_id = 0")).count() == 4
 
 
+def test_queries_in_small_parts_get_all_their_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "ROWS_PER_PART", 100)
+    vectors = clustered(1000, 3)
+    vectors[100:] = vectors[0]  # all filed under one part, so the others are nearly empty
+    data = table(spark, vectors)
+    rows = vector_search.nearest_neighbours(data, data.where("vec_id < 100"), recall=0.01).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in rows) == [(q, k) for q in range(100) for k in range(1, 21)]
+
+
 def test_empty_vector_tables(spark):
     none = table(spark, ODD).limit(0)
     assert vector_duplicates.vector_links(none).count() == 0
