@@ -32,7 +32,7 @@ PHRASES_PER_LANGUAGE = 2_000
 BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 TOKEN = re.compile(rb"[^ \t\n]+|\n")
 # The frequent phrases of a length are marked in a table of so many bits, at any size of the corpus.
-FILTER_BITS = 1 << 26
+FILTER_BITS = 1 << 25
 SLICE_BYTES = 8_000_000
 # Any odd number with many bits set spreads the hashes of word sequences.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -104,7 +104,8 @@ def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | Non
             chosen &= follows
         elif size:
             hashes = phrase_hashes(word_hashes([lang.encode()]), word_hashes(words.cast(pa.binary()).to_pylist())[codes], length)
-            known = marks.value[places(hashes, len(marks.value))]
+            place = places(hashes, 8 * len(marks.value))
+            known = (marks.value[place >> 3] >> (place & 7) & 1).astype(bool)
             chosen &= known
             # The last place has no phrase after it, and its next token ends the text.
             follows = follows & np.append(known[1:], False)
@@ -138,12 +139,12 @@ def frequent_marks(phrases: DataFrame, size: int) -> np.ndarray:
                 found = found * MULTIPLIER + word_hashes(words)
             yield pa.RecordBatch.from_arrays([pa.array(places(found, size))], ["place"])
 
-    # A block of 32 bits is one number, so at most two million of them reach the driver.
+    # A block of 32 bits is one number, so at most a million of them reach the driver.
     blocks = phrases.select("lang", "phrase").mapInArrow(mark, "place long").groupBy(F.shiftright("place", 5).alias("block")) \
         .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()
     marks = np.zeros(size // 32, np.uint32)
     marks[blocks.column("block").to_numpy()] = blocks.column("bits").to_numpy()
-    return np.unpackbits(marks.view(np.uint8), bitorder="little").view(bool)
+    return marks.view(np.uint8)
 
 
 def phrase_stripes(docs: DataFrame, least: int, filter_bits: int) -> DataFrame:

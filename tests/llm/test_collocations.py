@@ -50,7 +50,7 @@ def corpus():
     return texts, [[None, "en", "de", "und", ""][i % 5] for i in range(len(texts))]
 
 
-@pytest.mark.parametrize(("least", "count", "bits"), [(10, 2000, 1 << 26), (3, 7, 1 << 26), (10, 2000, 64)])
+@pytest.mark.parametrize(("least", "count", "bits"), [(10, 2000, 1 << 25), (3, 7, 1 << 25), (10, 2000, 64)])
 def test_phrases_match_plain_counting(spark, corpus, least, count, bits):
     """With few bits most rare phrases pass the filter, which must not change the result."""
     texts, langs = corpus
