@@ -20,12 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendstream.llm.common import read_table, text_slices, written
-from blendstream.llm.tokens import ADJACENT_SPACES, LONE_SPACE, MAX_REMEMBERED, default_vocabulary, encoder
+from blendstream.llm.tokens import ADJACENT_SPACES, LONE_SPACE, Encoder, default_vocabulary
 
 # Linked pairs of ids with at least this share of all (document, pair) rows, so at most a
 # million, are looked up in every task; the others get their counts by a join.
 COMMON_SHARE = 1e-6
 PAIR_BITS = 32
+# Distinct words that a worker remembers for each tokenizer.
+REMEMBERED = 300_000
 
 
 def default_pieces() -> str:
@@ -51,7 +53,7 @@ class ByteLevelSide:
         tokenizer, values = Tokenizer.from_file(vocabulary), byte_values()
         names = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
         self.bytes = pa.array([bytes(values[c] for c in name) for name in names], pa.large_binary())
-        self.encoder = encoder(vocabulary)
+        self.encoder = Encoder(vocabulary, remembered=REMEMBERED)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         return self.encoder.encode([" " + text if text else "" for text in texts])
@@ -80,7 +82,7 @@ class PieceSide:
         self.known = KnownWords(self.model)
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MAX_REMEMBERED:
+        if len(self.known) > REMEMBERED:
             self.known.clear()
         return [self._encode(text) if text else b"" for text in texts]
 

@@ -49,7 +49,7 @@ class Encoder:
     strings inside a text are ordinary text.
     """
 
-    def __init__(self, vocabulary: str, dtype: str = "<u4") -> None:
+    def __init__(self, vocabulary: str, dtype: str = "<u4", remembered: int = MAX_REMEMBERED) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         tokenizer = Tokenizer.from_file(vocabulary)
@@ -57,6 +57,7 @@ class Encoder:
         kind = np.dtype(dtype)
         if tokenizer.get_vocab_size() > np.iinfo(kind).max + 1:
             raise ValueError(f"ids of {vocabulary} do not fit {dtype}")
+        self.remembered = remembered
         self.plain = Pieces(tokenizer, "", kind)
         self.spaced = Pieces(tokenizer, " ", kind, self.plain)
 
@@ -65,7 +66,7 @@ class Encoder:
         return [self._encode(text) if text else b"" for text in texts]
 
     def _encode(self, text: str) -> bytes:
-        if len(self.plain) + len(self.spaced) > MAX_REMEMBERED:
+        if len(self.plain) + len(self.spaced) > self.remembered:
             self.plain.clear()
             self.spaced.clear()
         first, *rest = LONE_SPACE.split(text) if ADJACENT_SPACES.search(text) else text.split(" ")
