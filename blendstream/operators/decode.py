@@ -151,6 +151,18 @@ def decode_purchases(messages: DataFrame, keep_timestamp: bool = False,
                     watermark)
 
 
+def examined_purchases(messages: DataFrame) -> DataFrame:
+    """Every distinct purchase message with its typed fields, and whether it is ``valid``.
+
+    The payload, ``value``, is kept only where it isn't.  For jobs that need both the
+    lines and the rejects: each payload is parsed once.
+    """
+    typed = _typed(messages, PURCHASE_FIELDS, PURCHASE_REQUIRED).select(
+        "topic", *COORDINATES, "timestamp", *PURCHASE_COLUMNS, F.col("_valid").alias("valid"),
+        F.when(~F.col("_valid"), F.col("value")).alias("value"))
+    return distinct_messages(typed, ("topic", *COORDINATES)).drop("topic")
+
+
 def purchase_rejects(messages: DataFrame) -> DataFrame:
     """Distinct purchase messages that :func:`decode_purchases` does not accept, raw."""
     return _rejected(messages, PURCHASE_FIELDS, PURCHASE_REQUIRED).drop("topic")

@@ -118,7 +118,11 @@ def enrich_as_of(purchases: DataFrame, versions: DataFrame,
     ``(product_id, day)``, each interval listed under every UTC day it
     overlaps, so a line meets only the few versions alive on its day.
     """
-    iv = version_intervals(versions)
+    return enrich_in_intervals(purchases, version_intervals(versions), keep)
+
+
+def enrich_in_intervals(purchases: DataFrame, iv: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """:func:`enrich_as_of` with versions that already have their ``valid_to``."""
     line_keep = list(keep)
     current = iv.where(F.col("valid_to").isNull())
     closed = iv.where(F.col("valid_to").isNotNull() & (F.col("valid_to") > F.col("event_time")))

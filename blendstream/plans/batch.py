@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendstream.operators import (
-    baskets, catalog, decode, delivery, encode, generate, inventory, pricing, reports, versions, windows,
+    baskets, catalog, decode, delivery, encode, generate, inventory, pricing, reports, versions, warehouse,
+    windows,
 )
 from blendstream.plans import tables as t
 from blendstream.sources import exports, topics
@@ -284,6 +285,32 @@ def restock_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.restock_reconciliation(t.restocks(spark, folder), derived)
 
 
+def compare_restock_policies(spark: SparkSession, folder: str) -> DataFrame:
+    """Restocks and oversold stock under nine combinations of minimum level and restock amount."""
+    policies = [inventory.Policy(minimum, amount) for minimum in (5, 10, 20) for amount in (10, 15, 30)]
+    opening = versions.opening_stock(t.versions(spark, folder))
+    return inventory.compare_restock_policies(t.purchases(spark, folder), opening, policies)
+
+
+# The hours of the stock dashboard: the whole sales period, in UTC.
+STOCK_FROM, STOCK_TO = "2026-03-02 00:00:00", "2026-03-30 00:00:00"
+
+
+def hourly_stock_position(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's stock level at the end of every hour of the sales period."""
+    return inventory.hourly_stock_position(*_ledger(spark, folder), STOCK_FROM, STOCK_TO)
+
+
+# Warehouse ---------------------------------------------------------------------------
+
+def load_sales_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all messages into a new sales warehouse; returns its control totals per landing day."""
+    root = new_run_dir(spark, "sales-warehouse")
+    warehouse.load_warehouse(t.purchase_messages(spark, folder), t.product_messages(spark, folder), root)
+    return warehouse.read_warehouse(spark, root, "control_totals").select(
+        "landed_day", "messages", "rejected", "unmatched", "loaded", "revenue")
+
+
 # Catalog file ------------------------------------------------------------------------
 
 def _catalog_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blendstream.functions.columns import utc_date
 from blendstream.operators import decode, reports, versions, windows
+from blendstream.sources.folders import numbered_folders
 from blendstream.schemas import PRODUCT_TABLE_COLUMNS, PURCHASE_COLUMNS
 
 # File sizing of ingested tables: at most 50,000 rows per file, new rows
@@ -237,25 +238,9 @@ def upsert_current_products(messages: DataFrame, table_path: str, checkpoint: st
     return _start(_trigger(writer, trigger, available_now), checkpoint)
 
 
-def _committed_folders(spark: SparkSession, table_path: str, prefix: str) -> list[int]:
-    """Ids of the committed ``<prefix>=<id>`` folders under ``table_path`` (with ``_SUCCESS``)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    ids = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(prefix + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=", 1)[1]))
-    return sorted(ids)
-
-
 def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
     """The newest committed snapshot of an upserted table (optionally older than a batch id)."""
-    ids = [i for i in _committed_folders(spark, table_path, "batch") if before is None or i < before]
+    ids = [i for i in numbered_folders(spark, table_path, "batch") if before is None or i < before]
     if not ids:
         return None
     return spark.read.parquet(f"{table_path}/batch={max(ids):012d}")
@@ -299,10 +284,10 @@ def read_rollup(spark: SparkSession, table_path: str) -> DataFrame:
 
     Without a compaction, all batch deltas are summed per product and minute.
     """
-    compacted = _committed_folders(spark, table_path, "compacted")
+    compacted = numbered_folders(spark, table_path, "compacted")
     upto = compacted[-1] if compacted else -1
     paths = [f"{table_path}/compacted={upto:012d}"] if compacted else []
-    paths += [f"{table_path}/batch={i:012d}" for i in _committed_folders(spark, table_path, "batch") if i > upto]
+    paths += [f"{table_path}/batch={i:012d}" for i in numbered_folders(spark, table_path, "batch") if i > upto]
     if not paths:
         return spark.createDataFrame([], ROLLUP_SCHEMA)
     return _fold(spark.read.schema(ROLLUP_SCHEMA).parquet(*paths))
@@ -315,7 +300,7 @@ def compact_rollup(spark: SparkSession, table_path: str) -> int | None:
     left in place; a compaction that fails part-way leaves no ``_SUCCESS`` and
     is ignored.
     """
-    batches = _committed_folders(spark, table_path, "batch")
+    batches = numbered_folders(spark, table_path, "batch")
     if not batches:
         return None
     current = read_rollup(spark, table_path)

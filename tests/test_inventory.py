@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from blendstream.operators.inventory import (
-    closing_stock, inventory_ledger, restock_events, stock_below_zero_lines,
+    Policy, add_step, closing_stock, compare_restock_policies, hourly_stock_position, inventory_ledger, made_after,
+    restock_events, stock_below_zero_lines,
 )
 
 
@@ -45,9 +48,10 @@ def test_worked_example(spark):
     assert [(b["offset"], b["level_after"], b["restocked"]) for b in below] == [(3, -2, True)]
 
 
-def test_matches_replay_across_many_blocks(spark):
+@pytest.mark.parametrize("returns", [[], [-1, -2, -30]])
+def test_matches_replay_across_many_blocks(spark, returns):
     rng = random.Random(7)
-    per_product = {f"P{i}": [rng.choice([1, 1, 1, 2, 3, 8, 25, 40]) for _ in range(rng.randint(1, 120))]
+    per_product = {f"P{i}": [rng.choice([1, 1, 1, 2, 3, 8, 25, 40, *returns]) for _ in range(rng.randint(1, 120))]
                    for i in range(5)}
     openings = {p: rng.randint(-5, 60) for p in per_product}
     lines = _lines(spark, per_product)
@@ -66,6 +70,49 @@ def test_matches_replay_across_many_blocks(spark):
         assert closing[p]["units_sold"] == sum(qs)
 
 
+def test_block_summary_gives_the_restocks_for_any_start():
+    rng = random.Random(5)
+    for _ in range(300):
+        needed = [rng.randint(-3, 12) for _ in range(rng.randint(0, 25))]
+        steps = []
+        for n in needed:
+            add_step(steps, n)
+        for start in range(20):
+            made = start
+            for n in needed:
+                made += made < n
+            assert made_after(steps, start) == made
+
+
+def test_policies_match_one_replay_each(spark):
+    """Made-up sales with returns, over many blocks."""
+    rng = random.Random(9)
+    per_product = {f"P{i}": [rng.choice([1, 2, 3, 30, -4]) for _ in range(60)] for i in range(4)}
+    openings = {**{p: rng.randint(-5, 60) for p in per_product}, "UNSOLD": 7}
+    policies = [Policy(m, a) for m in (5, 20) for a in (10, 30)]
+    opening = spark.createDataFrame(list(openings.items()), "product_id string, opening_level long")
+    rows = compare_restock_policies(_lines(spark, per_product), opening, policies, block_seconds=30).collect()
+    expected = []
+    for minimum, amount in policies:
+        steps = {p: replay(openings[p], q, minimum, amount) for p, q in per_product.items()}
+        restocks = sum(s[2] for lines in steps.values() for s in lines)
+        below = sum(s[3] < 0 for lines in steps.values() for s in lines)
+        expected.append((minimum, amount, restocks, restocks * amount, below, 7 + sum(lines[-1][3] for lines in steps.values())))
+    assert sorted(map(tuple, rows)) == expected
+    nothing = compare_restock_policies(_lines(spark, per_product).where("false"), opening, policies).collect()
+    assert {(r["restocks"], r["closing_stock"]) for r in nothing} == {(0, sum(openings.values()))}
+
+
+def test_hourly_levels_carry_over_quiet_hours(spark):
+    lines = _lines(spark, {"P": [3, 1, 2, 40, -1]}, dt.datetime(2026, 3, 2, 7, 30), step_seconds=3600 + 1800)
+    opening = spark.createDataFrame([("P", 14), ("UNSOLD", 5)], "product_id string, opening_level long")
+    rows = hourly_stock_position(inventory_ledger(lines, opening), opening, "2026-03-02 08:00:00", "2026-03-02 12:00:00").collect()
+    levels = [level for *_, level in replay(14, [3, 1, 2, 40, -1])]  # at 7:30, 9:00, 10:30, 12:00 and 13:30
+    assert sorted((r["product_id"], r["hour_end"].hour, r["stock_level"]) for r in rows) == [
+        ("P", 9, levels[0]), ("P", 10, levels[1]), ("P", 11, levels[2]), ("P", 12, levels[2]),
+        *[("UNSOLD", h, 5) for h in (9, 10, 11, 12)]]
+
+
 def test_lines_without_opening_stock_are_ignored(spark):
     lines = _lines(spark, {"P": [1], "UNKNOWN": [2]})
     opening = spark.createDataFrame([("P", 20), ("UNSOLD", 5)], "product_id string, opening_level long")
