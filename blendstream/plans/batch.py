@@ -9,12 +9,14 @@ collected to the driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendstream.operators import (
-    baskets, catalog, decode, delivery, encode, generate, inventory, pricing, reports, versions, warehouse,
-    windows,
+    baskets, catalog, decode, delivery, encode, generate, inventory, pricing, reconcile, reports, versions,
+    warehouse, windows,
 )
 from blendstream.plans import tables as t
 from blendstream.sources import exports, topics
@@ -359,6 +361,34 @@ def load_purchase_exports(spark: SparkSession, folder: str) -> DataFrame:
     return exports.load_purchase_exports(t.read_table(spark, folder, "purchase_exports"))
 
 
+def _exported_lines(spark: SparkSession, folder: str, *names: str) -> DataFrame:
+    files = [t.read_table(spark, folder, name).select("export_id", "file_name", "body") for name in names]
+    return exports.load_purchase_exports(reduce(DataFrame.unionAll, files))
+
+
+def reconcile_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Sale lines that the daily export files and the topic do not hold equally often."""
+    return reconcile.reconcile_exports(t.purchases(spark, folder), _exported_lines(spark, folder, "daily_exports"))
+
+
+def complete_purchase_history(spark: SparkSession, folder: str) -> DataFrame:
+    """All sale lines of the topic and the export files; the history itself is written as a purchases table."""
+    exported = _exported_lines(spark, folder, "purchase_exports", "daily_exports")
+    return reconcile.history_counts(_stored(reconcile.purchase_history(t.purchases(spark, folder), exported), "purchase-history"))
+
+
+AUDITED_TOPICS = (topics.PRODUCTS_TOPIC, topics.PURCHASES_TOPIC, topics.RESTOCKS_TOPIC)
+
+
+def audit_topic_logs(spark: SparkSession, folder: str, names: tuple[str, ...] = AUDITED_TOPICS) -> DataFrame:
+    """Repeated, missing and unreadable messages per partition of the chosen topics, read as one log."""
+    tables = {topics.PRODUCTS_TOPIC: ("product_messages", decode.decode_products),
+              topics.PURCHASES_TOPIC: ("purchase_messages", decode.decode_purchases),
+              topics.RESTOCKS_TOPIC: ("restock_messages", decode.decode_restocks)}
+    log = reduce(DataFrame.unionByName, [t.read_table(spark, folder, name) for name, _ in tables.values()])
+    return reconcile.audit_logs(log, {name: tables[name][1](log.where(F.col("topic") == name)) for name in names})
+
+
 def topic_feed(spark: SparkSession, folder: str) -> DataFrame:
     """All three topics as one feed of JSON-object messages."""
     return topics.topic_feed(t.product_messages(spark, folder), t.purchase_messages(spark, folder),
