@@ -42,8 +42,10 @@ def parse_time_text(col: Column | str) -> Column:
 
 def format_time(col: Column | str) -> Column:
     """Write a timestamp as UTC text with always six fraction digits."""
-    utc_wall = F.to_utc_timestamp(_c(col), F.current_timezone())
-    return F.date_format(utc_wall, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+    # A time without zone, so that no hour is skipped or repeated where the session's clocks change.
+    wall = F.timestamp_add("MICROSECOND", F.unix_micros(_c(col)), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    fraction = F.lpad(F.pmod(F.unix_micros(_c(col)), F.lit(1_000_000)).cast("string"), 6, "0")
+    return F.concat(F.substring(wall.cast("string"), 1, 19), F.lit("."), fraction)
 
 
 def utc_date(col: Column | str) -> Column:

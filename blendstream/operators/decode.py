@@ -123,6 +123,9 @@ def _decoded(messages: DataFrame, fields, required: list[str], columns: list[str
     # aggregate cannot be pushed under the JSON projection, so the payload is
     # parsed once per row and never re-parsed inside the filter.
     typed = _typed(messages, fields, required).select("topic", *COORDINATES, "timestamp", *columns, "_valid")
+    if watermark:
+        # The time of a message that is not accepted must not move the watermark.
+        typed = typed.withColumn(watermark[0], F.when(F.col("_valid"), F.col(watermark[0])))
     deduped = distinct_messages(typed, ("topic", *COORDINATES), watermark)
     out = deduped.where(F.col("_valid")).drop("topic", "_valid")
     return out if keep_timestamp else out.drop("timestamp")

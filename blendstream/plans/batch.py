@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendstream.operators import (
-    baskets, catalog, decode, delivery, encode, generate, inventory, pricing, reconcile, reports, versions,
-    warehouse, windows,
+    baskets, catalog, decode, delivery, encode, forecast, generate, inventory, pricing, reconcile, reports,
+    versions, warehouse, windows,
 )
 from blendstream.plans import tables as t
 from blendstream.sources import exports, topics
@@ -303,6 +303,23 @@ def hourly_stock_position(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.hourly_stock_position(*_ledger(spark, folder), STOCK_FROM, STOCK_TO)
 
 
+# The first day to forecast; the model learns from the days before it.
+FORECAST_FROM = "2026-03-23"
+
+
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's expected units for the coming week, beside what was sold.
+
+    The fitted model and the forecast's error are written as tables of their own.
+    """
+    units = _stored(forecast.daily_units(t.purchases(spark, folder)), "daily-units")
+    fitted = forecast.fit_demand(units, FORECAST_FROM)
+    model = forecast.DemandModel(_stored(fitted.rates, "demand-rates"), _stored(fitted.weekdays, "demand-weekdays"))
+    expected = forecast.forecast_demand(model, units, FORECAST_FROM)
+    _stored(forecast.forecast_errors(expected, units), "forecast-errors").show()
+    return expected
+
+
 # Warehouse ---------------------------------------------------------------------------
 
 def load_sales_warehouse(spark: SparkSession, folder: str) -> DataFrame:

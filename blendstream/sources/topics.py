@@ -159,13 +159,29 @@ def to_messages(records: DataFrame, topic: str, value: Column, key: Column | Non
     return records.select(*cols)
 
 
+# A row's number within its task fills the lower bits of Spark's row ids.
+ROW_NUMBER_BITS = 33
+
+
+def landed(messages: DataFrame, first_offset: int = 0) -> DataFrame:
+    """Messages as rows of a landed log: each writing task is a partition, its rows numbered from ``first_offset``."""
+    key = F.col("key") if "key" in messages.columns else F.lit(None)
+    number = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << ROW_NUMBER_BITS) - 1))
+    return messages.select("topic", F.spark_partition_id().alias("partition"), (number + first_offset).alias("offset"),
+                           F.current_timestamp().alias("timestamp"), key.cast("binary").alias("key"), "value")
+
+
 def write_topic(messages: DataFrame, sink: str | KafkaSource, topic: str | None = None,
-                mode: str = "append") -> None:
-    """Publish messages (``value``, optional ``key``) to Kafka or append them to a folder."""
+                mode: str = "append", first_offset: int = 0) -> None:
+    """Publish messages (``topic``, ``value``, optional ``key``) to Kafka or land them in a folder.
+
+    :func:`read_topic` reads the folder back.  To add to one that has messages, pass
+    a ``first_offset`` above theirs.
+    """
     if isinstance(sink, KafkaSource):
         writer = messages.write.format("kafka").options(**kafka_options(sink))
         if topic:
             writer = writer.option("topic", topic)
         writer.save()
         return
-    messages.write.mode(mode).parquet(sink)
+    landed(messages, first_offset).write.mode(mode).parquet(sink)

@@ -6,7 +6,7 @@ minimum gets exactly one restock; levels may go negative.  The state is one
 number per product (its current level) and is checkpointed, so a restart
 continues from the committed level.
 
-This is the one operator that needs Python workers: the update is a
+The update of :func:`stream_restocks` is a
 sequential recurrence per key across micro-batches, which
 ``applyInPandasWithState`` expresses directly.  Within a micro-batch a
 group's rows arrive in unordered chunks, so they are gathered and sorted
@@ -15,6 +15,7 @@ micro-batch size: bound the source (``maxOffsetsPerTrigger`` for Kafka,
 ``maxFilesPerTrigger`` for landed files, see
 :func:`blendstream.sources.topics.stream_topic`) when replaying a long
 backlog, and a hot product is replayed batch after batch instead of at once.
+For streams with hot products, :func:`replay_arrivals` spreads each batch over many tasks.
 """
 
 from __future__ import annotations
@@ -23,12 +24,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blendstream.operators.inventory import MIN_INVENTORY, RESTOCK_AMOUNT
+from blendstream.operators.encode import encode_restock_messages
+from blendstream.operators.inventory import LEDGER_SCHEMA, MIN_INVENTORY, RESTOCK_AMOUNT, inventory_ledger, restock_events
+from blendstream.sources.folders import numbered_folders
+from blendstream.sources.topics import RESTOCKS_TOPIC, to_messages, write_topic
 
 RESTOCK_EVENT_SCHEMA = T.StructType([
     T.StructField("partition", T.IntegerType()),
@@ -102,10 +107,51 @@ def stream_restocks(lines: DataFrame, opening: DataFrame, minimum: int = MIN_INV
         GroupStateTimeout.NoTimeout)
 
 
-def restock_messages(events: DataFrame) -> DataFrame:
-    """Restock events as restocks-topic messages (``value`` is the JSON text)."""
-    from blendstream.functions.columns import format_time
-    payload = F.to_json(F.struct(format_time("event_time").alias("event_time"), "product_id",
-                                 "existing_level", "stock_quantity", "new_level"))
-    return events.select(F.lit("shop.restocks").alias("topic"), "partition", "offset",
-                         payload.alias("value"))
+# Lines that arrive within so many seconds are replayed by one task.
+ARRIVAL_BLOCK_SECONDS = 5
+# Room in the restocks topic for the messages of one micro-batch and partition.
+OFFSETS_PER_BATCH = 1 << 32
+
+
+def replay_arrivals(lines: DataFrame, opening: DataFrame, folder: str, checkpoint: str, minimum: int = MIN_INVENTORY,
+                    amount: int = RESTOCK_AMOUNT, available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
+    """Keep every product's stock over a purchase stream; write restock events and publish each as a message.
+
+    Like :func:`stream_restocks`, but a product may take up a large share of the stream:
+    each micro-batch is replayed in blocks by many tasks, from the levels that the batch
+    before it left.  ``lines`` are decoded purchases with the broker ``timestamp``.  Under
+    ``folder`` lie ``events``, ``topic`` (the restocks topic) and ``levels`` (the state), each with a
+    folder per micro-batch, so a batch that is run again replaces its own rows.
+    """
+    spark = lines.sparkSession
+
+    def replay(batch: DataFrame, batch_id: int) -> None:
+        own = f"batch={batch_id:012d}"
+        saved = [i for i in numbered_folders(spark, f"{folder}/levels", "batch") if i < batch_id]
+        levels = opening.select("product_id", "opening_level")
+        if saved:
+            last = spark.read.schema("product_id string, level long").parquet(f"{folder}/levels/batch={saved[-1]:012d}")
+            levels = levels.join(last, "product_id", "left").select("product_id", F.coalesce("level", "opening_level").alias("opening_level"))
+        moves = inventory_ledger(batch, levels, minimum, amount, ARRIVAL_BLOCK_SECONDS, ["timestamp", "partition", "offset"])
+        moves.write.mode("overwrite").parquet(f"{folder}/moves/{own}")
+        moves = spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/moves/{own}")
+        events = restock_events(moves, amount)
+        events.write.mode("overwrite").parquet(f"{folder}/events/{own}")
+        messages = to_messages(encode_restock_messages(events), RESTOCKS_TOPIC, F.col("value"))
+        write_topic(messages, f"{folder}/topic/{own}", mode="overwrite", first_offset=batch_id * OFFSETS_PER_BATCH)
+        change = moves.groupBy("product_id").agg(F.sum(F.col("level_after") - F.col("level_before")).alias("change"))
+        # Written last: a batch without levels is run again.
+        levels.join(change, "product_id", "left") \
+            .select("product_id", (F.col("opening_level") + F.coalesce("change", F.lit(0))).alias("level")) \
+            .write.mode("overwrite").parquet(f"{folder}/levels/{own}")
+
+    writer = lines.writeStream.foreachBatch(replay).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
+
+
+def read_restocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The events that :func:`replay_arrivals` wrote."""
+    done = numbered_folders(spark, f"{folder}/levels", "batch")
+    if not done:
+        return spark.createDataFrame([], RESTOCK_EVENT_SCHEMA)
+    return spark.read.schema(RESTOCK_EVENT_SCHEMA).parquet(*[f"{folder}/events/batch={i:012d}" for i in done])

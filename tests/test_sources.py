@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from blendstream.operators import reports
+from blendstream.operators import decode, encode, reports
 from blendstream.operators.ordered import first_per_key
 from blendstream.plans import batch, table_sql, tables
+from blendstream.schemas import PURCHASE_COLUMNS
 from blendstream.sources import exports
-from blendstream.sources.topics import KafkaSource, kafka_options, read_topic, stream_topic
+from blendstream.sources.topics import KafkaSource, kafka_options, read_topic, stream_topic, to_messages, write_topic
 from tests.helpers import messages, row_set
 
 
@@ -68,6 +69,18 @@ def test_a_folder_reads_alike_by_path_and_uri(spark, scratch_dir):
         stream_topic(spark, f"file://{scratch_dir}/none.parquet", "shop.purchases")
 
 
+def test_published_purchases_read_back(spark, sf001, scratch_dir):
+    lines = tables.purchases(spark, sf001)
+    texts = encode.encode_purchase_messages(lines)
+    write_topic(to_messages(texts, "shop.purchases", F.col("value")), f"{scratch_dir}/topic")
+    write_topic(to_messages(texts, "shop.purchases", F.col("value")), f"{scratch_dir}/topic", first_offset=10**9)
+    log = read_topic(spark, f"{scratch_dir}/topic", "shop.purchases")
+    published = decode.decode_purchases(log).select(PURCHASE_COLUMNS)
+    assert row_set(published.collect()) == row_set(lines.unionAll(lines).select(PURCHASE_COLUMNS).collect())
+    first = log.where("offset < 1000000000").groupBy("partition").agg(F.min("offset"), F.max("offset") - F.count("offset")).collect()
+    assert all(r[1:] == (0, -1) for r in first)
+
+
 def test_export_bodies_must_be_one_whole_array(spark):
     """The broken files are made up for this test."""
     bodies = ['[{"a": 1}]', '\n\t[{"a": 1}]', '[{"a": 1}]] junk', '[{"a": 1}] junk', '[{"a": 1}', '{"a": 1}']

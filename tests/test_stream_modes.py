@@ -58,6 +58,19 @@ def test_late_line_by_output_mode(spark, scratch_dir):
     assert sorted(append) == [("09:55", 1), ("10:00", 1)]
 
 
+def test_unreadable_message_from_the_future_drops_no_line(spark, scratch_dir):
+    """The message without a product is made up for this test."""
+    folder = f"{scratch_dir}/topic"
+    _land(spark, folder, [[("2026-03-02 10:01:00", 1)], [("2026-03-02 10:02:00", 10)], [("2026-03-02 11:00:00", 100)]])
+    broken = json.dumps({"transaction_time": "2027-01-01 00:00:00", "transaction_id": "x", "price": 1, "quantity": 1, "total_purchase": 1})
+    messages(spark, [broken]).withColumn("offset", F.col("offset") + 100).write.parquet(f"{folder}/batch=00b")
+    msgs = stream_topic(spark, folder + "/*", "shop.purchases", max_files_per_trigger=1)
+    lines = decode.decode_purchases(msgs, watermark=("transaction_time", windows.WATERMARK))
+    query = lines.writeStream.format("memory").queryName("kept_lines").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert sorted(int(r["total_purchase"]) for r in spark.table("kept_lines").collect()) == [1, 10, 100]
+
+
 def test_window_edges(spark):
     lines = decode.decode_purchases(messages(spark, [_purchase("2026-03-02 10:05:00", 5)]))
     starts = sorted(r["start"].strftime("%H:%M") for r in windows.sliding_sales(lines).collect())

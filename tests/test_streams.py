@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blendstream.operators import decode, inventory, reports, versions, windows
 from blendstream.plans import tables
-from blendstream.sources.topics import stream_topic
+from blendstream.sources.topics import read_topic, stream_topic
 from blendstream.streaming import jobs, restocks
 from tests.helpers import row_set
 
@@ -56,6 +56,17 @@ def test_stream_restocks_match_arrival_order_replay(spark, sf001, scratch_dir):
     expected = {(r["partition"], r["offset"]): (r["existing_level"], r["new_level"]) for r in expected_rows}
     assert got == expected
 
+    # The same in blocks, from saved levels, with each restock published as a message that reads back.
+    for _ in range(2):
+        lines = decode.decode_purchases(_stream(spark, folder), keep_timestamp=True)
+        restocks.replay_arrivals(lines, opening, f"{scratch_dir}/blocks", f"{scratch_dir}/ck2", available_now=True).awaitTermination()
+    events = restocks.read_restocks(spark, f"{scratch_dir}/blocks")
+    assert {(r["partition"], r["offset"]): (r["existing_level"], r["new_level"]) for r in events.collect()} == expected
+    assert events.count() == len(expected)
+    columns = ["event_time", "product_id", "existing_level", "stock_quantity", "new_level"]
+    published = decode.decode_restocks(read_topic(spark, f"{scratch_dir}/blocks/topic", "shop.restocks"))
+    assert row_set(published.select(columns).collect()) == row_set(events.select(columns).collect())
+
 
 def test_ingested_table_has_each_message_once(spark, sf001, scratch_dir):
     folder = _split_topic(spark, sf001, scratch_dir)
