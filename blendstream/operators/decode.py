@@ -20,7 +20,7 @@ from blendstream.functions.json import (
     wrapped_field, wrapped_payload,
 )
 from blendstream.schemas import PRODUCT_COLUMNS, PURCHASE_COLUMNS, RESTOCK_COLUMNS
-from blendstream.sources.topics import distinct_messages
+from blendstream.sources.topics import distinct_messages, messages_once
 
 COORDINATES = ["partition", "offset"]
 
@@ -122,7 +122,13 @@ def _decoded(messages: DataFrame, fields, required: list[str], columns: list[str
     # De-duplicate before filtering: a filter on the validity flag above the
     # aggregate cannot be pushed under the JSON projection, so the payload is
     # parsed once per row and never re-parsed inside the filter.
-    typed = _typed(messages, fields, required).select("topic", *COORDINATES, "timestamp", *columns, "_valid")
+    once = messages.isStreaming and not watermark
+    typed = _typed(messages_once(messages) if once else messages, fields, required) \
+        .select("topic", *COORDINATES, "timestamp", *columns, "_valid")
+    if once:
+        # A filter that needs a random column stays above the parse too.
+        out = typed.withColumn("_any", F.rand()).where(F.col("_valid") & (F.col("_any") >= 0)).drop("topic", "_valid", "_any")
+        return out if keep_timestamp else out.drop("timestamp")
     if watermark:
         # The time of a message that is not accepted must not move the watermark.
         typed = typed.withColumn(watermark[0], F.when(F.col("_valid"), F.col(watermark[0])))

@@ -14,10 +14,14 @@ more than once; :func:`distinct_messages` keeps one copy.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blendstream.functions.columns import parse_time_text
 from blendstream.functions.json import as_string, field, payload_text, single_object, wrapped_payload
@@ -108,14 +112,43 @@ def stream_topic(spark: SparkSession, source: str | KafkaSource, topics: str | l
     return _of_topics(reader.parquet(_stream_path(source)), topics)
 
 
+# Offsets whose arrival one state entry remembers, a bit for each.
+OFFSETS_PER_ENTRY = 1 << 16
+
+
+def _first_arrivals(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The rows whose offset has not been seen; an empty state stands for a range that is complete."""
+    start, seen = key[-1] * OFFSETS_PER_ENTRY, np.zeros(OFFSETS_PER_ENTRY, bool)
+    if state.exists:
+        bits = np.frombuffer(state.get[0], np.uint8)
+        seen = np.unpackbits(bits).astype(bool) if len(bits) else ~seen
+    for chunk in chunks:
+        places = chunk["offset"].to_numpy() - start
+        _, first = np.unique(places, return_index=True)
+        fresh = np.sort(first[~seen[places[first]]])
+        seen[places] = True
+        yield chunk.iloc[fresh].drop(columns="_range")
+    state.update((b"" if seen.all() else np.packbits(seen).tobytes(),))
+
+
+def messages_once(messages: DataFrame) -> DataFrame:
+    """Each message of a stream once, however late a copy arrives.
+
+    The state is a bit per offset, and nothing but a mark once a range of offsets is
+    complete.  A million messages that arrive in order take some kilobytes.
+    """
+    columns = messages.columns
+    ranged = messages.withColumn("_range", F.floor(F.col("offset") / F.lit(OFFSETS_PER_ENTRY)).cast("bigint"))
+    return ranged.groupBy("topic", "partition", "_range").applyInPandasWithState(
+        _first_arrivals, messages.schema, "seen binary", "append", GroupStateTimeout.NoTimeout).select(*columns)
+
+
 def distinct_messages(messages: DataFrame, keys: tuple[str, ...] = ("partition", "offset"),
                       watermark: tuple[str, str] | None = None) -> DataFrame:
     """One row per message: landed copies share (partition, offset) and are identical.
 
-    A stream remembers every message's coordinates, so a message counts once
-    however far its partition lags and however late a copy arrives.  With
-    ``watermark`` (time column, delay) rows later than the delay are dropped and
-    forgotten instead, which only suits jobs that drop late rows anyway.
+    On a stream, ``watermark`` (time column, delay) drops and forgets rows later than the
+    delay, which only suits jobs that drop late rows anyway; :func:`messages_once` drops none.
     """
     if messages.isStreaming and watermark:
         column, delay = watermark

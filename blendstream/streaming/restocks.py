@@ -98,7 +98,9 @@ def stream_restocks(lines: DataFrame, opening: DataFrame, minimum: int = MIN_INV
     """Restock events from a decoded purchase stream that kept the broker ``timestamp``.
 
     ``opening`` (``product_id, opening_level``) is static; lines of products
-    without opening stock are ignored.
+    without opening stock are ignored.  Decode the lines with a watermark on ``timestamp``:
+    Spark allows one operator with a state of its own in a stream, and decoding without
+    a watermark is one.  :func:`replay_arrivals` has no such limit.
     """
     joined = lines.select("partition", "offset", "timestamp", "transaction_time", "product_id",
                           "quantity").join(opening, "product_id")

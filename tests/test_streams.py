@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blendstream.operators import decode, inventory, reports, versions, windows
 from blendstream.plans import tables
-from blendstream.sources.topics import read_topic, stream_topic
+from blendstream.sources.topics import messages_once, read_topic, stream_topic
 from blendstream.streaming import jobs, restocks
 from tests.helpers import row_set
 
@@ -43,7 +43,7 @@ def test_stream_restocks_match_arrival_order_replay(spark, sf001, scratch_dir):
     opening = versions.opening_stock(tables.versions(spark, sf001))
     path, ck = f"{scratch_dir}/events", f"{scratch_dir}/ck"
     for _ in range(2):
-        lines = decode.decode_purchases(_stream(spark, folder), keep_timestamp=True)
+        lines = decode.decode_purchases(_stream(spark, folder), keep_timestamp=True, watermark=("timestamp", "60 days"))
         q = restocks.stream_restocks(lines, opening).writeStream.format("parquet") \
             .option("path", path).option("checkpointLocation", ck).trigger(availableNow=True).start()
         q.awaitTermination()
@@ -95,6 +95,21 @@ def test_minute_rollup_stream_with_compaction(spark, sf001, scratch_dir):
     assert row_set(jobs.read_rollup(spark, path).collect()) == expected
 
 
+def test_messages_are_remembered_in_bits(spark, scratch_dir):
+    """A million made-up messages in order, each tenth landed twice and some weeks late."""
+    made = spark.range(1_000_000).selectExpr("'shop.purchases' topic", "0 partition", "id offset", "timestamp_seconds(id) timestamp",
+                                             "cast(null as binary) key", "cast(cast(id as string) as binary) value")
+    made.where("offset <> 77").write.parquet(f"{scratch_dir}/log/a")
+    made.where("offset % 10 = 7").unionAll(made.where("offset < 100")).write.parquet(f"{scratch_dir}/log/b")
+    query = messages_once(_stream(spark, f"{scratch_dir}/log")).writeStream.format("parquet").option("path", f"{scratch_dir}/once") \
+        .option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start()
+    query.awaitTermination()
+    rows = spark.read.parquet(f"{scratch_dir}/once")
+    assert rows.count() == rows.select("offset").distinct().count() == 1_000_000
+    assert rows.where("cast(offset as string) <> cast(value as string)").isEmpty()
+    assert query.lastProgress.stateOperators[0].memoryUsedBytes < 1_000_000
+
+
 def test_lagging_partitions_lose_no_lines(spark, sf001, scratch_dir):
     """One topic partition per micro-batch: the later ones are weeks behind the newest message seen."""
     msgs = tables.purchase_messages(spark, sf001)
