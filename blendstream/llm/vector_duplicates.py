@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from blendstream.llm.common import read_table, written
 from blendstream.llm.components import connected_components
-from blendstream.llm.vectors import matrix, usable
+from blendstream.llm.vectors import lengths, matrix, usable
 
 THRESHOLD = 0.9
 VECTORS_PER_TILE = 8_192
@@ -25,6 +25,8 @@ ROWS_PER_STRIP = 512
 # Shares of the dimensions after which pairs are dropped.
 STAGES = (0.25, 0.5, 1.0)
 PAIRS_PER_STEP = 200_000
+# Pairs that a task keeps before it merges them into groups.
+PAIRS_HELD = 2_000_000
 # More than the rounding error of single-precision products of unit vectors.
 SLACK = 1e-5
 
@@ -82,9 +84,11 @@ def similar_pairs(left: np.ndarray, right: np.ndarray, axes: np.ndarray, thresho
             yield a[exact], b[exact]
 
 
-def roots_of(count: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The smallest row number that each row reaches through ``pairs``."""
-    root = np.arange(count)
+def roots_of(root: np.ndarray, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The smallest row number that each row reaches through ``pairs`` and the groups in ``root``."""
+    rows = np.arange(len(root))
+    pairs = [*pairs, (rows, root)]
+    root = root.copy()
     while True:
         before = root.copy()
         for a, b in pairs:
@@ -96,25 +100,12 @@ def roots_of(count: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarr
             return root
 
 
-def vector_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One row per vector: vec_id, n_links, component_id (smallest reachable id) and kept.
-
-    Vectors are linked if their cosine, in double precision, is at least
-    ``threshold``.  Null and zero vectors and those with null or non-finite
-    components are linked with nothing.  Equal vectors are compared once and
-    counted as often as they occur.  Rows that repeat an id count as one vector
-    if they are equal.  Other columns are ignored.
+def tile_links(classes: DataFrame, dimension: int, total: int, threshold: float) -> DataFrame:
+    """The links of ``total`` distinct vectors (id, embedding, copies) of one length: id, links and root.
 
-    Each tile meets every other, so the products grow with the square of the
-    number of distinct vectors; links are counted where they are found, and only
-    enough of them to connect each group leave the task.
+    ``root`` is the smallest linked id that was found in the same pair of tiles.
     """
-    good, dimension = usable(vectors)
-    good = good.distinct()
-    classes = written(good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")),
-                      "distinct-vectors")
-    total = classes.count()
-    axes = principal_axes(classes, dimension) if total else np.eye(1)
+    axes = principal_axes(classes, dimension)
     tiles = max(1, -(-total // VECTORS_PER_TILE))
     own = F.pmod(F.xxhash64("id"), F.lit(tiles)).cast("int")
     spread = classes.select("id", "copies", "embedding", own.alias("own"),
@@ -127,15 +118,40 @@ def vector_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         low = np.flatnonzero(table.column("own").to_numpy() == table.column("low")[0].as_py())
         same = table.column("low")[0] == table.column("high")[0]
         high = low if same else np.setdiff1d(np.arange(len(ids)), low)
-        links, pairs = np.zeros(len(ids), np.int64), []
+        links, root, held, waiting = np.zeros(len(ids), np.int64), np.arange(len(ids)), 0, []
         for a, b in similar_pairs(unit[low], unit[high], axes, threshold, same):
             a, b = low[a], high[b]
             links += np.bincount(a, copies[b], len(ids)).astype(np.int64) + np.bincount(b, copies[a], len(ids)).astype(np.int64)
-            pairs.append((a, b))
+            waiting.append((a, b))
+            held += len(a)
+            if held > PAIRS_HELD:  # merge groups as they are found, so that close tiles don't pile up pairs
+                root, held, waiting = roots_of(root, waiting), 0, []
+        root = roots_of(root, waiting)
         linked = np.flatnonzero(links)
-        return pa.table({"id": ids[linked], "links": links[linked], "root": ids[roots_of(len(ids), pairs)[linked]]})
+        return pa.table({"id": ids[linked], "links": links[linked], "root": ids[root[linked]]})
+
+    return written(spread.groupBy("low", "high").applyInArrow(compare, "id long, links long, root long"), "vector-links")
+
 
-    links = written(spread.groupBy("low", "high").applyInArrow(compare, "id long, links long, root long"), "vector-links")
+def vector_links(vectors: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """One row per vector: vec_id, n_links, component_id (smallest reachable id) and kept.
+
+    Vectors are linked if their cosine, in double precision, is at least
+    ``threshold``.  Null and zero vectors and those with null or non-finite
+    components are linked with nothing, and so are vectors of different lengths.  Equal vectors are compared once and
+    counted as often as they occur.  Rows that repeat an id count as one vector
+    if they are equal.  Other columns are ignored.
+
+    Each tile meets every other, so the products grow with the square of the
+    number of distinct vectors; links are counted where they are found, and only
+    enough of them to connect each group leave the task.
+    """
+    good = usable(vectors).distinct()
+    classes = written(good.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies")),
+                      "distinct-vectors")
+    links = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
+    for dimension, total in lengths(classes).items():
+        links = links.unionAll(tile_links(classes.where(F.size("embedding") == dimension), dimension, total, threshold))
     same_vector = good.join(classes, "embedding").select("vec_id", "id", "copies")
     members = written(same_vector, "vector-classes")
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("root").alias("b")).unionAll(

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +20,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blendstream.llm.common import read_table, with_columns, written
-from blendstream.llm.vectors import matrix, usable
+from blendstream.llm.vectors import lengths, matrix, usable
 
 SAMPLE_ROWS = 6_000
 ROWS_PER_PART = 3_000
-MOST_PARTS = 64
+LEAST_PARTS, MOST_PARTS = 16, 64
+# Sampled vectors from which a part is learned, at least.
+ROWS_TO_LEARN = 64
 GRAPH_NEIGHBOURS = 12
 QUERY_EVERY = 20
 NEIGHBOURS = 20
+FOUND = "query_id long, rank int, vec_id long, score double"
 TARGET_RECALL = 0.97
 # Candidates and queries that one searching task holds.
 CANDIDATES_PER_BLOCK, QUERIES_PER_BLOCK = 16_384, 4_096
@@ -124,21 +128,28 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = NEIG
     ``vectors`` and ``queries`` have ``vec_id`` and ``embedding``.  Nearness is the inner
     product in double precision; ties go to the smaller id, and a vector is never
     its own neighbour.  Vectors that are null, zero, or hold null or non-finite
-    components take no part; a repeated row counts once.  Other columns are ignored.
+    components take no part; a repeated row counts once.  Vectors of different lengths
+    have no inner product, so each length is searched by itself.  Other columns are ignored.
 
     The partitions are learned from about ``sample_rows`` vectors, chosen by a hash;
     every vector is filed and searched.  ``recall`` is the share of true neighbours
     that the sample itself finds again.  A query gets fewer than ``count`` rows only
     if there are fewer other vectors.
     """
-    good, dimension = usable(vectors)
-    good = written(good.distinct(), "search-vectors")
-    total = good.count()
-    asked = usable(queries)[0].where(F.size("embedding") == dimension).distinct()
+    good = written(usable(vectors).distinct(), "search-vectors")
+    asked = usable(queries).distinct()
+    found = [neighbours_of_length(*(v.where(F.size("embedding") == dimension) for v in (good, asked)), dimension, total, count,
+                                  recall, sample_rows) for dimension, total in lengths(good).items()]
+    return reduce(DataFrame.unionAll, found) if found else good.sparkSession.createDataFrame([], FOUND)
+
+
+def neighbours_of_length(good: DataFrame, asked: DataFrame, dimension: int, total: int, count: int, recall: float,
+                         sample_rows: int) -> DataFrame:
+    """:func:`nearest_neighbours` of ``total`` usable vectors of one length."""
     place = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) * F.lit(2.0 ** -53)
     rows = good.where(place < min(1.0, sample_rows / max(1, total))).orderBy("vec_id").select("embedding").toArrow()
     sample = matrix(rows.column("embedding"), dimension)
-    wanted_parts = min(MOST_PARTS, total // ROWS_PER_PART, len(sample) // 64)
+    wanted_parts = min(MOST_PARTS, max(LEAST_PARTS, total // ROWS_PER_PART), len(sample) // ROWS_TO_LEARN)
     parts = 1 << max(0, wanted_parts.bit_length() - 1) if wanted_parts else 1
     router = learn_router(sample, parts, recall) if parts > 1 else Router(np.zeros((dimension + 1, 1)), 1)
 

@@ -8,19 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def usable(vectors: DataFrame) -> tuple[DataFrame, int]:
-    """``vec_id`` and ``embedding`` of the vectors that can be compared, and their dimension.
+def usable(vectors: DataFrame) -> DataFrame:
+    """``vec_id`` and ``embedding`` of the vectors that can be compared with others of their length.
 
     Left out are null vectors, those with a null or non-finite component, zero
-    vectors, rows without an id, and vectors of another length than most.
+    vectors, and rows without an id.
     """
     value = F.col("embedding")
     whole = value.isNotNull() & F.forall(value, lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
-    good = vectors.where(F.col("vec_id").isNotNull() & F.coalesce(whole, F.lit(False))
+    return vectors.where(F.col("vec_id").isNotNull() & F.coalesce(whole, F.lit(False))
                          & F.exists(value, lambda x: x != 0)).select(F.col("vec_id").cast("long"), "embedding")
-    lengths = good.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").limit(1).collect()
-    dimension = lengths[0]["n"] if lengths else 0
-    return good.where(F.size("embedding") == dimension), dimension
+
+
+def lengths(vectors: DataFrame) -> dict[int, int]:
+    """How many vectors there are of each length."""
+    return {r["n"]: r["count"] for r in vectors.groupBy(F.size("embedding").alias("n")).count().orderBy("n").collect()}
 
 
 def matrix(column: pa.Array, dimension: int) -> np.ndarray:

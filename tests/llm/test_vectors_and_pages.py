@@ -101,3 +101,18 @@ def test_malformed_records_are_refused():
     for bad in (good[:-1], good.replace(b"Length: 3", b"Length: 4"), good.replace(b"WARC/1.1", b"WRC/1.1"), b""):
         with pytest.raises(ValueError):
             web_archive.parse_record(bad)
+
+
+def test_each_length_of_vectors_is_compared_by_itself(spark):
+    long, short = clustered(60, 4), clustered(40, 5)[:, :3]
+    short[5:8] = short[4]
+    data = table(spark, [*long, *short])
+    links = {r["vec_id"]: r for r in vector_duplicates.vector_links(data).collect()}
+    near = vector_search.nearest_neighbours(data, data, count=5).collect()
+    for first, vectors in ((0, long.astype(float)), (60, short.astype(float))):
+        unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+        assert [links[first + i]["n_links"] for i in range(len(unit))] == ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+        for i, row in enumerate(vectors @ vectors.T):
+            row[i] = -np.inf
+            found = sorted((r["rank"], r["score"]) for r in near if r["query_id"] == first + i)
+            assert [s for _, s in found] == pytest.approx(sorted(row, reverse=True)[:5])
