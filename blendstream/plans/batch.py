@@ -489,7 +489,8 @@ def generate_sales_dataset(spark: SparkSession, folder: str) -> DataFrame:
     The product messages and restocks of the same data set are published alongside.
     """
     model, products = _model(spark, folder)
-    sales = generate.generate_sales(spark, products, model)
+    lines = _stored(generate.generate_purchases(spark, products, model), "generated-sales")
+    sales = generate.generate_sales(spark, products, model, lines=lines)
     _publish(sales.product_messages, topics.PRODUCTS_TOPIC)
     _publish(encode.encode_restock_messages(sales.restocks), topics.RESTOCKS_TOPIC)
     return sales.purchases

@@ -58,20 +58,3 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under :func:`shared_dir` owned by one run of ``job``."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` has a reliable, shared target."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd-checkpoints")
-    return spark.sparkContext.getCheckpointDir()
-
-
-def materialize(df):
-    """Write ``df`` to the shared checkpoint folder and continue from the written copy.
-
-    For an expensive intermediate used more than once: it is computed once,
-    and a lost executor re-reads it instead of recomputing its lineage.
-    """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -216,28 +216,58 @@ def sliding_window_append(messages: DataFrame, result_path: str, checkpoint: str
     return _start(_trigger(writer, trigger, available_now), checkpoint)
 
 
+# Parts of the current-products table, by a hash of the product id.
+PRODUCT_PARTS = 64
+
+
 def upsert_current_products(messages: DataFrame, table_path: str, checkpoint: str,
                             available_now: bool = False, trigger: str = "1 minute") -> StreamingQuery:
     """Merge each batch of product versions into a current-products table keyed by product_id.
 
     A version replaces the stored row only if it is later by
     ``(event_time, partition, offset)``, so replays and re-orderings change
-    nothing.  Each batch writes a new snapshot folder named by its batch id;
-    the newest complete snapshot is the table.
+    nothing.  A batch rewrites only the parts of the table that its products fall in; an
+    index, written last, says which batch holds each part, so readers never see half a merge.
     """
     spark = messages.sparkSession
-    rows = decode.decode_products(messages)
+    part = F.pmod(F.xxhash64("product_id"), F.lit(PRODUCT_PARTS)).cast("int")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        previous = latest_snapshot(spark, table_path, before=batch_id)
-        merged = batch if previous is None else previous.unionByName(batch)
-        versions.latest_products(merged).write.mode("overwrite") \
-            .parquet(f"{table_path}/batch={batch_id:012d}")
-
-    writer = rows.writeStream.foreachBatch(merge)
+        own = f"batch={batch_id:012d}"
+        versions.latest_products(batch).withColumn("part", part).write.mode("overwrite").parquet(f"{table_path}/arrived/{own}")
+        arrived = spark.read.parquet(f"{table_path}/arrived/{own}")
+        touched = {r["part"] for r in arrived.select("part").distinct().collect()}
+        if not touched:
+            return
+        index = _part_index(spark, table_path, before=batch_id)
+        stored = [f"{table_path}/parts/batch={index[p]:012d}/part={p}" for p in sorted(touched & index.keys())]
+        known = arrived.drop("part")
+        if stored:
+            known = known.unionByName(spark.read.schema(known.schema).parquet(*stored))
+        versions.latest_products(known).withColumn("part", part).repartition("part") \
+            .write.mode("overwrite").partitionBy("part").parquet(f"{table_path}/parts/{own}")
+        rows = [(p, batch_id if p in touched else index[p]) for p in sorted(touched | index.keys())]
+        spark.createDataFrame(rows, "part int, batch long").coalesce(1).write.mode("overwrite").parquet(f"{table_path}/index/{own}")
+
+    writer = decode.decode_products(messages).writeStream.foreachBatch(merge)
     return _start(_trigger(writer, trigger, available_now), checkpoint)
 
 
+def _part_index(spark: SparkSession, table_path: str, before: int | None = None) -> dict[int, int]:
+    """The batch that last wrote each part of a current-products table."""
+    found = [i for i in numbered_folders(spark, f"{table_path}/index", "batch") if before is None or i < before]
+    if not found:
+        return {}
+    return {r["part"]: r["batch"] for r in spark.read.parquet(f"{table_path}/index/batch={found[-1]:012d}").collect()}
+
+
+def current_products(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The table that :func:`upsert_current_products` keeps, or None before its first batch."""
+    index = _part_index(spark, table_path)
+    paths = [f"{table_path}/parts/batch={batch:012d}/part={part}" for part, batch in sorted(index.items())]
+    return spark.read.parquet(*paths) if paths else None
+
+
 def latest_snapshot(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame | None:
     """The newest committed snapshot of an upserted table (optionally older than a batch id)."""
     ids = [i for i in numbered_folders(spark, table_path, "batch") if before is None or i < before]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -88,6 +89,16 @@ def test_upsert_ignores_batch_split_and_replays(spark, sf001, scratch_dir):
     for _ in range(2):
         jobs.upsert_current_products(stream_topic(spark, folder + "/*", "shop.products", max_files_per_trigger=1),
                                      f"{scratch_dir}/table", f"{scratch_dir}/ck", available_now=True).awaitTermination()
-    got = jobs.latest_snapshot(spark, f"{scratch_dir}/table").select(*versions.PRODUCT_COLUMNS).collect()
+    got = jobs.current_products(spark, f"{scratch_dir}/table").select(*versions.PRODUCT_COLUMNS).collect()
     expected = versions.latest_products(tables.versions(spark, sf001)).select(*versions.PRODUCT_COLUMNS).collect()
     assert row_set(got) == row_set(expected)
+
+    # One more version of one product rewrites one part.
+    newer = json.dumps({"event_time": "2026-04-01 00:00:00", "product_id": "GB03", "item": "made up"})
+    messages(spark, [newer], "shop.products").withColumn("offset", F.lit(10**6).cast("long")).write.parquet(f"{folder}/part=4")
+    jobs.upsert_current_products(stream_topic(spark, folder + "/*", "shop.products", max_files_per_trigger=1),
+                                 f"{scratch_dir}/table", f"{scratch_dir}/ck", available_now=True).awaitTermination()
+    table = jobs.current_products(spark, f"{scratch_dir}/table")
+    assert [r["item"] for r in table.where("product_id = 'GB03'").collect()] == ["made up"] and table.count() == len(expected)
+    last = sorted(os.listdir(f"{scratch_dir}/table/parts"))[-1]
+    assert len([f for f in os.listdir(f"{scratch_dir}/table/parts/{last}") if f.startswith("part=")]) == 1
