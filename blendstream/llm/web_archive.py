@@ -7,6 +7,7 @@ then every record is a frame of its own, so readers can start at any record.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -18,6 +19,8 @@ from blendstream.llm.common import file_system, new_file, read_table, text_slice
 from blendstream.session import new_run_dir
 
 DICTIONARY_FRAME = 0x184D2A5D
+ZSTD_FRAME = b"\x28\xb5\x2f\xfd"
+HTTP_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d+)")
 DICTIONARY_BYTES = 64 << 10
 # Records from which each archive's dictionary is learned.
 SAMPLE_RECORDS, SAMPLE_BYTES = 500, 1 << 20
@@ -52,7 +55,7 @@ class ArchiveWriter:
 
     def __init__(self, folder: str) -> None:
         self.system, self.inner, self.name = new_file(folder, ".warc.zst")
-        self.sink = self.system.open_output_stream(self.inner)
+        self.sink = self.system.open_output_stream(self.inner, compression=None)
         self.waiting, self.held, self.compressor, self.records = [], 0, None, 0
 
     def add(self, data: bytes) -> None:
@@ -99,16 +102,32 @@ def parse_record(data: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[:length]
 
 
+def payload_of(headers: dict[str, str], block: bytes) -> tuple[bytes, int, str]:
+    """A record's payload, the full payload's length and its digest, as far as the record states them.
+
+    The payload of an HTTP message is its body; other records are payload as a whole.
+    """
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return block, len(block), headers.get("warc-payload-digest", f"sha256:{hashlib.sha256(block).hexdigest()}")
+    http, _, payload = block.partition(b"\r\n\r\n")
+    length = HTTP_LENGTH.search(http)
+    digest = headers.get("warc-payload-digest")
+    if digest is None:
+        digest = f"sha256:{hashlib.sha256(payload).hexdigest()}"
+    return payload, int(length[1]) if length else len(payload), digest
+
+
 def frames(path: str) -> Iterator[bytes]:
     """The content of each frame after the dictionary, reading a little at a time."""
     system, inner = file_system(path)
-    with system.open_input_stream(inner) as source:
-        head = source.read(8)
-        if int.from_bytes(head[:4], "little") != DICTIONARY_FRAME:
-            raise ValueError(f"{path} does not start with a dictionary frame")
-        learned = zstandard.ZstdCompressionDict(source.read(int.from_bytes(head[4:], "little")))
-        decompressor = zstandard.ZstdDecompressor(dict_data=learned)
-        data = source.read(READ_BYTES)
+    with system.open_input_stream(inner, compression=None) as source:
+        data, learned = source.read(8), None
+        if int.from_bytes(data[:4], "little") == DICTIONARY_FRAME:
+            content = source.read(int.from_bytes(data[4:], "little"))
+            if content.startswith(ZSTD_FRAME):  # the dictionary may be compressed itself
+                content = zstandard.ZstdDecompressor().decompressobj().decompress(content)
+            data, learned = source.read(READ_BYTES), zstandard.ZstdCompressionDict(content)
+        decompressor = zstandard.ZstdDecompressor(dict_data=learned) if learned else zstandard.ZstdDecompressor()
         while data:
             frame, parts = decompressor.decompressobj(), []
             while not frame.eof:
@@ -156,7 +175,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
     Columns: record_id, record_type, target_uri, refers_to, payload_digest (as
     stated), payload_bytes (the full payload's, also for revisits) and payload (null
-    for revisits).  A malformed record, a wrong length or a payload that does not
+    for revisits).  Archives of other writers may hold any type of record, leave out
+    lengths and digests, and compress their dictionary or have none; digests of other
+    kinds than SHA-256 are given as stated, unchecked.  A malformed record, a wrong length or a payload that does not
     have its stated digest raises an error.
     """
 
@@ -165,10 +186,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
             rows, size = [], 0
             for data in frames(path):
                 headers, block = parse_record(data)
-                http, _, payload = block.partition(b"\r\n\r\n")
-                stated = int(http.lower().partition(b"content-length:")[2].split(b"\r\n")[0])
-                digest, revisit = headers["warc-payload-digest"].removeprefix("sha256:"), headers["warc-type"] == "revisit"
-                if not revisit and (len(payload) != stated or hashlib.sha256(payload).hexdigest() != digest):
+                payload, stated, digest = payload_of(headers, block)
+                revisit, whole = headers["warc-type"] == "revisit", "warc-truncated" not in headers
+                checked, digest = digest.startswith("sha256:"), digest.removeprefix("sha256:")
+                if not revisit and whole and (len(payload) != stated or checked and hashlib.sha256(payload).hexdigest() != digest):
                     raise ValueError(f"the payload of {headers['warc-record-id']} is not the stated one")
                 rows.append((headers["warc-record-id"].strip("<>"), headers["warc-type"], headers.get("warc-target-uri"),
                              headers.get("warc-refers-to", "").strip("<>") or None, digest, stated,

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 import pytest
+import zstandard
 
 from blendstream.llm import vector_duplicates, vector_search, web_archive
 
@@ -82,7 +84,11 @@ def test_archives_give_back_every_page(spark, scratch_dir):
     html = [long, short, None, "", long, short, "<html>" + "x" * 400_000, long]
     pages = spark.createDataFrame([(i, None if i == 3 else f"http://a.test/{i}\r\nx", h) for i, h in enumerate(html)],
                                   "page_id long, url string, html string").repartition(2)
-    rows = web_archive.read_archives(web_archive.write_archives(pages, f"{scratch_dir}/warc")).collect()
+    archives = web_archive.write_archives(pages, f"{scratch_dir}/warc")
+    for name in os.listdir(f"{scratch_dir}/warc"):  # the dictionary comes first, with no other compression around it
+        with open(f"{scratch_dir}/warc/{name}", "rb") as stored:
+            assert int.from_bytes(stored.read(4), "little") == web_archive.DICTIONARY_FRAME
+    rows = web_archive.read_archives(archives).collect()
     assert len(rows) == len(html)
     for row in rows:
         page = int(row["record_id"].removeprefix("urn:page:"))
@@ -116,3 +122,27 @@ def test_each_length_of_vectors_is_compared_by_itself(spark):
             row[i] = -np.inf
             found = sorted((r["rank"], r["score"]) for r in near if r["query_id"] == first + i)
             assert [s for _, s in found] == pytest.approx(sorted(row, reverse=True)[:5])
+
+
+@pytest.mark.parametrize("dictionary", [None, "plain", "compressed"])
+def test_archives_of_other_writers_are_read(spark, scratch_dir, dictionary):
+    """The records are made up for this test."""
+    named = {"WARC-Date": "2026-01-01T00:00:00Z"}
+    http = {"Content-Type": "application/http; msgtype=response"}
+    records = [
+        ({"WARC-Type": "warcinfo", "WARC-Record-ID": "<urn:1>", "Content-Type": "application/warc-fields"}, b"software: other\r\n"),
+        ({"WARC-Type": "request", "WARC-Record-ID": "<urn:2>", "Content-Type": "application/http; msgtype=request"}, b"GET / HTTP/1.1\r\n\r\n"),
+        ({"WARC-Type": "response", "WARC-Record-ID": "<urn:3>", **http}, b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\nbody\r\n\r\nmore"),
+        ({"WARC-Type": "response", "WARC-Record-ID": "<urn:4>", "WARC-Payload-Digest": "sha1:ABC", **http}, b"HTTP/1.1 200 OK\r\n\r\nx"),
+        ({"WARC-Type": "metadata", "WARC-Record-ID": "<urn:5>"}, b"")]
+    content = b"WARC/1.1 WARC-Type: response HTTP/1.1 200 OK" * 4
+    learned = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if dictionary else None
+    stored = zstandard.compress(content) if dictionary == "compressed" else content
+    head = web_archive.DICTIONARY_FRAME.to_bytes(4, "little") + len(stored).to_bytes(4, "little") + stored if dictionary else b""
+    compressor = zstandard.ZstdCompressor(dict_data=learned) if learned else zstandard.ZstdCompressor()
+    with open(f"{scratch_dir}/other.warc.zst", "wb") as out:
+        out.write(head + b"".join(compressor.compress(web_archive.record({**h, **named}, block)) for h, block in records))
+    rows = web_archive.read_archives(spark.createDataFrame([(f"{scratch_dir}/other.warc.zst",)], "path string")).collect()
+    assert [(r["record_id"], bytes(r["payload"])) for r in rows] == [
+        ("urn:1", b"software: other\r\n"), ("urn:2", b""), ("urn:3", b"body\r\n\r\nmore"), ("urn:4", b"x"), ("urn:5", b"")]
+    assert rows[3]["payload_digest"] == "sha1:ABC" and len(rows[2]["payload_digest"]) == 64
