@@ -1,186 +1,160 @@
-"""Score texts with a probabilistic suffix tree, beside a plain word-frequency model.
-
-The tree predicts a text byte by byte.  Its states are contexts of varying
-length: one is kept if it is common enough and if what follows it diverges from
-what follows its own longest kept suffix.  A byte is predicted by the longest
-kept suffix of the text before it.
+"""Score texts with a probabilistic suffix tree of words, beside a plain word-frequency model.
+
+The tree predicts a text word by word, and at last its end.  Its states are contexts
+of varying length, the words before: one is kept if it is common enough and if what
+follows it diverges from what follows its own longest kept suffix.  The longest kept
+suffix of the text before a word predicts it, smoothed with what shorter ones predict.
+
+The logarithm of such a prediction is a sum over the word sequences that end at the
+word: each either corrects the prediction of a shorter one or adds nothing.  So the
+tree is a table of sequences and gains, of any size.  A text's score is the sum of the
+gains of its sequences, looked up by a join; only the most common ones, whose number has
+a fixed bound, are looked up where the texts are read.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blendstream.llm.common import id_hash, read_table, text_slices, words, written
 
-LONGEST_CONTEXT = 6
+# Words of the longest contexts.
+LONGEST_CONTEXT = 3
 # Occurrences that a kept context has at least, whatever the size of the corpus: more text gives a larger tree.
 LEAST_COUNT = 50
+# Words seen less often after a context are predicted by its suffix.
+LEAST_FOLLOWED = 5
 # Nats by which a kept context's predictions differ from its suffix's, at least.
 LEAST_DIVERGENCE = 0.01
 # Observations that the suffix's prediction is worth in a context's own.
-PRIOR = 20.0
-# Words of at least this share of all words, at most two million, are looked up in every task.
-COMMON_SHARE = 5e-7
-WORDS_HELD = 100_000
-END = b"\n"
-
+PRIOR = 5.0
+# Sequences of at least this share of all tokens, at most a million of each length, are looked up in every task.
+COMMON_SHARE = 1e-6
+# Sequences are marked in a table of so many bits, at any size of the corpus.
+MARK_BITS = 1 << 26
+# White space is never part of a word, so it can stand for a text's start and end.
+START, END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" ", b"\n"))
+START_KEY = int(START.astype(np.int64))
 
-def byte_stream(tokens: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts as bytes: words joined by spaces, then an end mark, after enough end marks to start afresh.
 
-    Also gives each text's start, and which bytes are to be predicted.
-    """
-    parts = [END * LONGEST_CONTEXT + b" ".join(t) + END for t in tokens]
-    starts = np.cumsum([0] + [len(p) for p in parts])
-    predicted = np.ones(starts[-1], bool)
-    for i in range(LONGEST_CONTEXT):
-        predicted[starts[:-1] + i] = False
-    return np.frombuffer(b"".join(parts), np.uint8), starts, predicted
+def token_stream(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's start, words and end, hashed: the tokens, the text each is from, and how many precede it there."""
+    found = [words(t) for t in texts]
+    sizes = np.array([len(t) + 2 for t in found], np.int64)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    stream, inside = np.empty(int(sizes.sum()), np.uint64), np.ones(int(sizes.sum()), bool)
+    inside[starts] = inside[ends - 1] = False
+    stream[starts], stream[ends - 1] = START, END
+    stream[inside] = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(found)), np.uint64, int(inside.sum()))
+    return stream, np.repeat(np.arange(len(texts)), sizes), np.arange(len(stream)) - np.repeat(starts, sizes)
 
 
-def run_codes(stream: np.ndarray) -> np.ndarray:
-    """Every byte after the first few, with the longest context before it, as one number."""
-    codes = np.zeros(len(stream) - LONGEST_CONTEXT, np.int64)
-    for i in range(LONGEST_CONTEXT + 1):
-        codes = codes << 8 | stream[i:i + len(codes)]
-    return codes
+def extended(context: np.ndarray, following: np.ndarray) -> np.ndarray:
+    """The key of a word sequence and one more word; the empty sequence has key 0, a word its hash."""
+    return (context << np.uint64(21) | context >> np.uint64(43)) ^ following
 
 
-def word_hashes(tokens: Iterable[bytes], count: int) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, count).view(np.int64)
+def extended_key(context: Column, following: Column) -> Column:
+    """``extended`` for columns."""
+    return F.shiftleft(context, 21).bitwiseOR(F.shiftrightunsigned(context, 43)).bitwiseXOR(following)
 
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """How often each word (kind 0, by hash) and each run of bytes, a context and the byte after it (kind 1), occurs in ``docs``."""
+def sequence_keys(stream: np.ndarray, length: int) -> np.ndarray:
+    """The key of the ``length`` tokens that end at each token; the first few lack some."""
+    keys = stream
+    for _ in range(length - 1):
+        keys = extended(np.concatenate([[START], keys[:-1]]), stream)
+    return keys
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[bytes] = Counter()
-        for _, texts in text_slices(batches):
-            tokens = [words(t) for t in texts]
-            for t in tokens:
-                seen.update(t)
-            stream, _, predicted = byte_stream(tokens)
-            runs = pc.value_counts(pa.array(run_codes(stream)[predicted[LONGEST_CONTEXT:]]))
-            yield as_batch(1, runs.field("values"), runs.field("counts"))
-            if len(seen) > WORDS_HELD:
-                yield word_batch(seen)
-                seen.clear()
-        yield word_batch(seen)
 
-    def word_batch(seen: Counter[bytes]) -> pa.RecordBatch:
-        return as_batch(0, pa.array(word_hashes(seen, len(seen))), pa.array(list(seen.values()), pa.int64()))
+def marks_of(keys: DataFrame) -> np.ndarray:
+    """A bit for each ``key``; other keys may share it, which only costs time."""
+    place = F.col("key").bitwiseAND(MARK_BITS - 1)
+    # A block of 64 bits is one number, so at most a million of them reach the driver.
+    blocks = keys.groupBy(F.shiftright(place, 6).alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+    marks = np.zeros(MARK_BITS // 64, np.int64)
+    marks[blocks.column("block").to_numpy()] = blocks.column("bits").to_numpy()
+    return marks.view(np.uint64)
 
-    def as_batch(kind: int, keys: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), keys, counts], ["kind", "key", "n"])
 
-    return docs.select("text").mapInArrow(count, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    place = keys & np.uint64(MARK_BITS - 1)
+    return (marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-@dataclass
-class Level:
-    """The kept contexts of one length; keys are sorted, and all chances are log10 probabilities.
+def follower_counts(docs: DataFrame, length: int, contexts: DataFrame | None = None, endings: DataFrame | None = None) -> DataFrame:
+    """How often each token (``next``) follows each ``context`` of ``length`` tokens in ``docs``.
 
-    ``keys`` are contexts and a byte seen after them.  All other bytes share the
-    ``rest`` of their context, as its longest kept suffix predicts them.
+    Only given ``contexts`` are counted, and only where the sequence without its first
+    token is one of ``endings``; some others may come along.
     """
+    shared = docs.sparkSession.sparkContext.broadcast((marks_of(contexts), marks_of(endings))) if length else None
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in text_slices(batches):
+            stream, _, before = token_stream(texts)
+            context = np.zeros(len(stream), np.uint64)
+            if length:
+                shorter = sequence_keys(stream, length)
+                context[1:] = shorter[:-1]
+                chosen = (before >= length) & marked(shared.value[0], context) & marked(shared.value[1], shorter)
+                context, stream = context[chosen], stream[chosen]
+            _, first, times = np.unique(extended(context, stream), return_index=True, return_counts=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(context[first].view(np.int64)), pa.array(stream[first].view(np.int64)), pa.array(times)], ["context", "next", "n"])
+
+    return docs.select("text").mapInArrow(count, "context long, next long, n long").groupBy("context", "next").agg(F.sum("n").alias("n"))
+
+
+def suffix_tree(training: DataFrame) -> tuple[DataFrame, int, int]:
+    """The tree learned from ``training``, its number of tokens and of distinct ones.
 
-    keys: np.ndarray
-    chances: np.ndarray
-    contexts: np.ndarray
-    rest: np.ndarray
-
-
-@dataclass
-class SuffixTree:
-    """Kept contexts by length, from 1; ``root`` predicts a byte without any."""
-
-    levels: list[Level]
-    root: np.ndarray
-
-    def chances(self, runs: np.ndarray) -> np.ndarray:
-        """The log10 probability of each run's last byte after the bytes before it."""
-        out, left = np.zeros(len(runs)), np.arange(len(runs))
-        for length in range(len(self.levels), 0, -1):
-            level = self.levels[length - 1]
-            if not len(level.keys):
-                continue
-            key = runs[left] & ((1 << 8 * (length + 1)) - 1)
-            place = np.minimum(np.searchsorted(level.keys, key), len(level.keys) - 1)
-            seen = level.keys[place] == key
-            out[left[seen]] += level.chances[place[seen]]
-            left, context = left[~seen], key[~seen] >> 8
-            place = np.minimum(np.searchsorted(level.contexts, context), len(level.contexts) - 1)
-            out[left] += np.where(level.contexts[place] == context, level.rest[place], 0)
-        out[left] += self.root[runs[left] & 255]
-        return out
-
-    @property
-    def chance(self) -> np.ndarray:
-        """The log10 probability of every byte after each kept context, one row per context."""
-        contexts = np.concatenate([[0], *[level.contexts for level in self.levels]]).astype(np.int64)
-        return self.chances((contexts[:, None] << 8 | np.arange(256)).ravel()).reshape(-1, 256)
-
-    def score(self, stream: np.ndarray) -> np.ndarray:
-        """The log10 probability of every byte; the first few, which lack a whole context, get 0."""
-        runs = pa.array(run_codes(stream)).dictionary_encode()
-        found = self.chances(runs.dictionary.to_numpy())
-        return np.concatenate([np.zeros(LONGEST_CONTEXT), found[runs.indices.to_numpy()]])
-
-
-def context_counts(runs: DataFrame, total: int) -> pa.Table:
-    """(length, key, chance, rest) of every byte seen after a kept context; the key is context and byte.
-
-    Contexts are tested where their counts lie, shorter ones first; only kept
-    ones are collected.
+    The tree has a row per sequence: ``key``, ``n`` (occurrences), ``uses`` (those of a
+    single token that is predicted, else 0) and ``gain``, what each occurrence adds
+    to the log10 probability that token frequencies give a text.
     """
-    counts = {}
-    for length in range(LONGEST_CONTEXT, -1, -1):
-        # Each length is counted from the longer runs before it, which are written so as to be counted once.
-        counts[length] = runs = written(runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (length + 1)) - 1).alias("key"))
-                                        .agg(F.sum("n").alias("n")), "context-counts")
-    # What the longest kept suffix predicts for every byte seen after a common context.
-    shorter = counts[0].select("key", ((F.col("n") + 1) / F.lit(total + 256.0)).alias("chance"))
-    found = shorter.select(F.lit(0).alias("length"), "key", "chance", F.lit(1.0).alias("rest"))
-    of_context = Window.partitionBy("context")
+    tokens = written(follower_counts(training, 0), "token-counts")
+    totals = tokens.where(F.col("next") != START_KEY).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
+    total, distinct = totals["n"], totals["v"]
+    # Sequences of one length, with the key they have without their first token, and the chance of their last token.
+    level = tokens.select(F.col("next").alias("key"), "n", F.lit(0).cast("long").alias("suffix"),
+                          ((F.col("n") + 1) / F.lit(total + distinct + 1.0)).alias("chance"))
+    found = [level.select("key", "n", F.when(F.col("key") != START_KEY, F.col("n")).otherwise(0).alias("uses"), F.lit(0.0).alias("gain"))]
     for length in range(1, LONGEST_CONTEXT + 1):
-        common = counts[length].withColumn("context", F.shiftright("key", 8)) \
-            .withColumn("times", F.sum("n").over(of_context)).where(F.col("times") >= LEAST_COUNT) \
-            .withColumn("suffix", F.col("key").bitwiseAND((1 << 8 * length) - 1))
-        own = common.join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("expected")), "suffix") \
-            .withColumn("rest", PRIOR / (F.col("times") + PRIOR)) \
-            .withColumn("own", (F.col("n") + PRIOR * F.col("expected")) / (F.col("times") + PRIOR))
-        unseen = F.greatest(1 - F.sum("expected").over(of_context), F.lit(0.0))
-        divergence = F.sum(F.col("own") * F.log(F.col("own") / F.col("expected"))).over(of_context) \
-            + unseen * F.col("rest") * F.log("rest")
-        level = written(own.withColumn("kept", divergence >= LEAST_DIVERGENCE).select(
-            "key", F.when(F.col("kept"), F.col("own")).otherwise(F.col("expected")).alias("chance"), "rest", "kept"), "contexts")
-        found = found.unionAll(level.where("kept").select(F.lit(length).alias("length"), "key", "chance", "rest"))
-        shorter = level
-    return found.toArrow()
-
-
-def build_tree(counts: pa.Table, total: int) -> SuffixTree:
-    """Sort the kept contexts of each length for look-up."""
-    root, levels = np.full(256, 1 / (total + 256)), []
-    for length in range(LONGEST_CONTEXT + 1):
-        level = counts.filter(pc.equal(counts.column("length"), length)).sort_by("key")
-        key, chance, rest = (level.column(c).to_numpy() for c in ("key", "chance", "rest"))
-        if length:
-            contexts, first = np.unique(key >> 8, return_index=True)
-            levels.append(Level(key, np.log10(chance).astype(np.float32), contexts, np.log10(rest[first]).astype(np.float32)))
-        else:
-            root[key] = chance
-    return SuffixTree(levels, np.log10(root))
+        contexts = level.where(F.col("n") >= LEAST_COUNT)
+        counts = follower_counts(training, length, contexts, level.where(F.col("n") >= LEAST_FOLLOWED)).where(F.col("n") >= LEAST_FOLLOWED)
+        followers = written(
+            counts.join(contexts.select(F.col("key").alias("context"), F.col("n").alias("times"), F.col("suffix").alias("shorter")), "context")
+            .withColumn("suffix", extended_key(F.col("shorter"), F.col("next")))
+            .join(level.select(F.col("key").alias("suffix"), F.col("chance").alias("expected")), "suffix")
+            .select("context", extended_key(F.col("context"), F.col("next")).alias("key"), "n", "times", "suffix", "expected"), "followers")
+        # The share of the suffix's prediction, which also covers the words that seldom follow.
+        rest = followers.groupBy("context").agg(((F.max("times") - F.sum("n") + PRIOR) / (F.max("times") + PRIOR)).alias("rest"))
+        own = written(followers.join(rest, "context").withColumn(
+            "own", F.col("n") / (F.col("times") + PRIOR) + F.col("rest") * F.col("expected")), "predictions")
+        divergence = F.sum(F.col("own") * F.log(F.col("own") / F.col("expected"))) \
+            + F.greatest(1 - F.sum("own"), F.lit(0.0)) * F.log(F.max("rest"))
+        kept = written(own.groupBy("context").agg(divergence.alias("divergence"), F.max("times").alias("n"), F.max("rest").alias("rest"))
+                       .where(F.col("divergence") >= LEAST_DIVERGENCE), "contexts")
+        judged = own.join(kept.select("context", F.lit(True).alias("kept")), "context", "left")
+        level = written(judged.select("key", "n", "suffix", F.when(F.col("kept"), F.col("own")).otherwise(F.col("expected")).alias("chance"),
+                                      F.when(F.col("kept"), F.log10(F.col("own") / F.col("rest") / F.col("expected"))).alias("gain")), "sequences")
+        found += [level.where("gain is not null").select("key", "n", F.lit(0).alias("uses"), "gain"),
+                  kept.select(F.col("context").alias("key"), "n", F.lit(0).alias("uses"), F.log10("rest").alias("gain"))]
+    tree = reduce(DataFrame.unionAll, found).groupBy("key").agg(
+        F.max("n").alias("n"), F.sum("uses").alias("uses"), F.sum("gain").alias("gain"))
+    return written(tree, "suffix-tree"), total, distinct
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -188,59 +162,60 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens (words and one end), n_known (tokens that occur in
     training), train_tokens, base_score (word frequencies, plus one) and score (the
-    suffix tree), both as log10 probabilities of the whole text.
+    suffix tree), both as log10 probabilities of the whole text.  All words that
+    training lacks count as one, unknown word.
 
     A null or wordless text is the end alone.  Repeated rows and null ids are
-    scored like any other.  Without training texts every byte and word is equally
-    likely.  Other columns are ignored.
+    scored like any other.  Without training texts every text has probability one.
+    Other columns are ignored.
     """
-    counts = written(corpus_counts(training), "corpus-counts")
-    vocabulary = counts.where("kind = 0").select(F.col("key").alias("word"), "n")
-    texts = training.count()
-    totals = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
-    # The end is a token of its own, once per text.
-    tokens, distinct = totals["n"] + texts, totals["v"] + (texts > 0)
-    runs = counts.where("kind = 1").select("key", "n")
-    total = runs.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    tree = build_tree(context_counts(runs, total), total)
-    least = max(1.0, tokens * COMMON_SHARE)
-    common = vocabulary.where(F.col("n") >= least).orderBy("word").toArrow()
+    tree, total, distinct = suffix_tree(training)
+    common = tree.where(F.col("n") >= total * COMMON_SHARE).orderBy("key").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (tree, common.column("word").to_numpy(), common.column("n").to_numpy()))
+        (marks_of(tree), *(common.column(c).to_numpy() for c in ("key", "uses", "gain"))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, uses = shared.value
-        known, gain = np.append(known, np.iinfo(np.int64).max), np.append(np.log10(uses + 1.0), 0)
+        marks, known, uses, gains = shared.value
+        # A last place for keys beyond all known ones.
+        known, gains = np.append(known, np.iinfo(np.int64).max), np.append(gains, 0)
+        uses = np.append(uses, 0)
+        plain = np.log10(uses + 1.0)
         row = TaskContext.get().partitionId() << 40
         for batch, texts in text_slices(batches):
-            tokens = [words(t) for t in texts]
-            sizes = np.array([len(t) for t in tokens])
-            hashes = word_hashes((w for t in tokens for w in t), int(sizes.sum()))
-            place = np.searchsorted(known, hashes)
-            found = (known[place] == hashes) & (place < len(uses))
-            text = np.repeat(np.arange(len(texts)), sizes)
-            stream, starts, predicted = byte_stream(tokens)
-            chances = np.where(predicted, tree.score(stream), 0).astype(float)
-            rare = np.concatenate([[0], np.cumsum(np.bincount(text[~found], minlength=len(texts)))]).astype(np.int32)
+            count = len(texts)
+            stream, text, before = token_stream(texts)
+            keys, owners = [], []
+            for length in range(1, LONGEST_CONTEXT + 2):
+                ending = sequence_keys(stream, length)
+                chosen = (before >= length - 1) & marked(marks, ending)
+                keys.append(ending[chosen].view(np.int64))
+                owners.append(text[chosen])
+            key, owner = np.concatenate(keys), np.concatenate(owners)
+            place = np.searchsorted(known[:-1], key)
+            here = known[place] == key
+            at, of = place[here], owner[here]
+            # The other sequences, text by text.
+            order = np.argsort(owner[~here], kind="stable")
+            rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~here], minlength=count))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + len(texts))), batch.column("doc_id"), pa.array(sizes + 1),
-                 pa.array(np.bincount(text[found], minlength=len(texts))),
-                 pa.array(np.bincount(text[found], gain[place[found]], len(texts)).astype(float)),
-                 pa.array(np.add.reduceat(chances, starts[:-1])), pa.ListArray.from_arrays(rare, pa.array(hashes[~found]))],
-                ["row", "doc_id", "n_tokens", "n_known", "gain", "score", "rare"])
-            row += len(texts)
+                [pa.array(np.arange(row, row + count)), batch.column("doc_id"), pa.array(np.bincount(text, minlength=count) - 1),
+                 pa.array(np.bincount(of[uses[at] > 0], minlength=count)),
+                 pa.array(np.bincount(of, plain[at], count).astype(float)), pa.array(np.bincount(of, gains[at], count).astype(float)),
+                 pa.ListArray.from_arrays(rare, pa.array(key[~here][order]))],
+                ["row", "doc_id", "n_tokens", "n_known", "plain", "gain", "rare"])
+            row += count
 
     scored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        score, "row long, doc_id long, n_tokens long, n_known long, gain double, score double, rare array<long>"), "scored-texts")
-    # Words too rare to be looked up in every task get their counts by a join.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word").groupBy("row").agg(
-        F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_gain"))
-    each = float(np.log10(tokens + distinct + 1))
+        score, "row long, doc_id long, n_tokens long, n_known long, plain double, gain double, rare array<long>"), "scored-texts")
+    # Sequences too rare to be looked up in every task get their gains by a join.
+    rare = scored.select("row", F.explode("rare").alias("key")).join(tree.drop("n"), "key").groupBy("row").agg(
+        F.count_if(F.col("uses") > 0).alias("more_known"), F.sum(F.log10(F.col("uses") + 1)).alias("more_plain"),
+        F.sum("gain").alias("more_gain"))
+    base = F.col("plain") + F.coalesce("more_plain", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0)) + int(texts > 0)).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("gain") + F.coalesce("more_gain", F.lit(0.0)) + float(np.log10(texts + 1)) - F.col("n_tokens") * each).alias("base_score"),
-        "score")
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
+        (base + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -184,20 +184,94 @@ def test_word_scores_match_a_plain_count(spark):
         assert row["base_score"] == pytest.approx(base) and row["score"] < 0
 
 
-def test_byte_probabilities_add_up(spark):
-    runs = language_model.corpus_counts(table(spark, invented(40, 9))).where("kind = 1").select("key", "n")
-    total = runs.agg({"n": "sum"}).first()[0]
-    tree = language_model.build_tree(language_model.context_counts(runs, total), total)
-    assert np.allclose((10.0 ** tree.chance).sum(1), 1, atol=1e-4)
+def plain_tree(texts):
+    """A suffix tree of plain dictionaries: the chance of a word after the words before it."""
+    least, followed = language_model.LEAST_COUNT, language_model.LEAST_FOLLOWED
+    prior, longest = language_model.PRIOR, language_model.LONGEST_CONTEXT
+    after: dict = {}
+    for text in texts:
+        tokens = ["<", *words(text), ">"]
+        for i in range(1, len(tokens)):
+            for k in range(min(i, longest) + 1):
+                counter = after.setdefault(tuple(tokens[i - k:i]), {})
+                counter[tokens[i]] = counter.get(tokens[i], 0) + 1
+    total, distinct = sum(after[()].values()), len(after[()])
+    states: dict = {}
+
+    def chance(context, word):
+        while context and context not in states:
+            context = context[1:]
+        if not context:
+            return (after[()].get(word, 0) + 1) / (total + distinct + 1)
+        often, times = states[context]
+        seen = often.get(word, 0)
+        return (seen + (times - sum(often.values()) + prior) * chance(context[1:], word)) / (times + prior)
+
+    for context in sorted(filter(None, after), key=len):
+        often = {w: n for w, n in after[context].items() if n >= followed}
+        times = sum(after[context].values())
+        if times >= least and often:
+            expected = {w: chance(context[1:], w) for w in after[()]}
+            states[context] = often, times
+            own = {w: chance(context, w) for w in expected}
+            unseen = 1 - sum(own.values())
+            rest = (times - sum(often.values()) + prior) / (times + prior)
+            if sum(p * np.log(p / expected[w]) for w, p in own.items()) + unseen * np.log(rest) < language_model.LEAST_DIVERGENCE:
+                del states[context]
+    return chance, states
+
+
+def habitual(count: int, seed: int) -> list[str]:
+    """Made-up texts of few words, in which the two words before make the next one likely."""
+    draw = random.Random(seed)
+    texts = []
+    for _ in range(count):
+        text = [draw.randrange(8), draw.randrange(8)]
+        for _ in range(draw.randint(20, 60)):
+            text.append((text[-1] * 3 + text[-2]) % 8 if draw.random() < 0.6 else draw.randrange(12))
+        texts.append(" ".join(f"w{i}" for i in text))
+    return texts
+
+
+@pytest.mark.parametrize("share", [0.0, 0.02, 1.0])
+def test_tree_scores_match_a_plain_tree(spark, monkeypatch, share):
+    # Sequences below the share are looked up by a join, so the three shares cover both ways.
+    monkeypatch.setattr(language_model, "COMMON_SHARE", share)
+    training, texts = habitual(120, 3), habitual(20, 4) + habitual(5, 3) + ODD
+    chance, states = plain_tree(training)
+    assert {len(s) for s in states} == {1, 2, 3}
+    rows = sorted(language_model.score_documents(table(spark, texts), table(spark, training)).collect())
+    for row, text in zip(rows, texts, strict=True):
+        tokens = ["<", *words(text), ">"]
+        score = sum(np.log10(chance(tuple(tokens[max(0, i - 3):i]), tokens[i])) for i in range(1, len(tokens)))
+        assert row["score"] == pytest.approx(score)
+
+
+def test_word_probabilities_add_up(spark):
+    training = habitual(120, 3)
+    known = sorted({w.decode() for text in training for w in words(text)})
+    # The chance of each next word is what it adds to a text's score, apart from the end after it.
+    chance, _ = plain_tree(training)
+    start = "w1 w2 w5"
+    rows = sorted(language_model.score_documents(table(spark, [f"{start} {w}" for w in [*known, "unknown"]]), table(spark, training)).collect())
+    before = ["<", *words(start)]
+    prefix = sum(np.log10(chance(tuple(before[max(0, i - 3):i]), before[i])) for i in range(1, 4))
+    ends = [np.log10(chance((*before[-2:], w.encode()), ">")) for w in [*known, "unknown"]]
+    after = np.log10(chance(tuple(before[-3:]), ">"))
+    assert sum(10 ** (r["score"] - prefix - end) for r, end in zip(rows, ends, strict=True)) + 10 ** after == pytest.approx(1)
+
+
+def test_tree_predicts_unseen_texts_better_than_word_counts(spark):
+    rows = language_model.score_documents(table(spark, habitual(30, 9)), table(spark, habitual(300, 8))).collect()
+    assert sum(r["score"] for r in rows) > 0.85 * sum(r["base_score"] for r in rows)
 
 
 def test_contexts_are_kept_however_large_the_corpus(spark):
-    common, seldom = int.from_bytes(b"eeeeeee", "big"), int.from_bytes(b"abcdefg", "big")
-    runs = spark.createDataFrame([(common, 10 ** 10), (seldom, 1000)], "key long, n long")
-    total = 10 ** 10 + 1000
-    tree = language_model.build_tree(language_model.context_counts(runs, total), total)
-    text = np.frombuffer(b"abcdefg", np.uint8)
-    assert tree.score(text)[-1] > np.log10(0.9)
+    often, seldom = "a a a a a a a a " * 40_000, "b c " * 60
+    tree, total, _ = language_model.suffix_tree(table(spark, [often, seldom]))
+    b, c = (np.array([language_model.xxhash.xxh3_64_intdigest(w)], np.uint64) for w in (b"b", b"c"))
+    key = int(language_model.extended(b, c).view(np.int64)[0])
+    assert total > 300_000 and tree.where(f"key = {key}").first()["gain"] > 1
 
 
 @pytest.mark.parametrize("job", [packing.packed_digest, near_duplicates.near_duplicate_groups, mixing.mix_sources,
