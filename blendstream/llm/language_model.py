@@ -37,8 +37,8 @@ LEAST_FOLLOWED = 5
 LEAST_DIVERGENCE = 0.01
 # Observations that the suffix's prediction is worth in a context's own.
 PRIOR = 5.0
-# Sequences of at least this share of all tokens, at most a million of each length, are looked up in every task.
-COMMON_SHARE = 1e-6
+# So many of the most common sequences, at any size of the corpus, are looked up in every task.
+LOOKED_UP = 2_000_000
 # Sequences are marked in a table of so many bits, at any size of the corpus.
 MARK_BITS = 1 << 26
 # White space is never part of a word, so it can stand for a text's start and end.
@@ -157,6 +157,15 @@ def suffix_tree(training: DataFrame) -> tuple[DataFrame, int, int]:
     return written(tree, "suffix-tree"), total, distinct
 
 
+def most_common(tree: DataFrame, count: int) -> DataFrame:
+    """The most common sequences of ``tree``: all that occur at least so often that they are ``count`` or fewer."""
+    size = F.floor(F.log2("n") * 8)
+    # A few hundred sizes, whatever the corpus.
+    sizes = tree.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("sequences")).orderBy(F.desc("size")).collect()
+    taken = np.cumsum([r["sequences"] for r in sizes]) <= count
+    return tree.where(size >= min((r["size"] for r, fits in zip(sizes, taken) if fits), default=1 << 20))
+
+
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     """Score every row of ``docs`` with models learned from ``training``.
 
@@ -170,9 +179,9 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     tree, total, distinct = suffix_tree(training)
-    common = tree.where(F.col("n") >= total * COMMON_SHARE).orderBy("key").toArrow()
+    common = most_common(tree, LOOKED_UP).orderBy("key").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
-        (marks_of(tree), *(common.column(c).to_numpy() for c in ("key", "uses", "gain"))))
+        (marks_of(tree.where("uses = 0")), *(common.column(c).to_numpy() for c in ("key", "uses", "gain"))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, known, uses, gains = shared.value
@@ -187,7 +196,10 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             keys, owners = [], []
             for length in range(1, LONGEST_CONTEXT + 2):
                 ending = sequence_keys(stream, length)
-                chosen = (before >= length - 1) & marked(marks, ending)
+                # Nearly all words occur in training, but few longer sequences are in the tree.
+                chosen = before >= length - 1
+                if length > 1:
+                    chosen &= marked(marks, ending)
                 keys.append(ending[chosen].view(np.int64))
                 owners.append(text[chosen])
             key, owner = np.concatenate(keys), np.concatenate(owners)

@@ -233,10 +233,10 @@ def habitual(count: int, seed: int) -> list[str]:
     return texts
 
 
-@pytest.mark.parametrize("share", [0.0, 0.02, 1.0])
-def test_tree_scores_match_a_plain_tree(spark, monkeypatch, share):
-    # Sequences below the share are looked up by a join, so the three shares cover both ways.
-    monkeypatch.setattr(language_model, "COMMON_SHARE", share)
+@pytest.mark.parametrize("looked_up", [0, 50, 10_000])
+def test_tree_scores_match_a_plain_tree(spark, monkeypatch, looked_up):
+    # All other sequences are looked up by a join, so the three numbers cover both ways.
+    monkeypatch.setattr(language_model, "LOOKED_UP", looked_up)
     training, texts = habitual(120, 3), habitual(20, 4) + habitual(5, 3) + ODD
     chance, states = plain_tree(training)
     assert {len(s) for s in states} == {1, 2, 3}
