@@ -60,13 +60,18 @@ class ByteLevelSide:
 
 
 class KnownWords(dict):
-    """The ids of words that follow a space; a word is encoded when first asked for."""
+    """The ids of words that follow a space; a word is encoded when first asked for.
+
+    The empty word is a space at the end of a text: a token of its own, which the
+    model leaves out when it encodes an empty text.
+    """
 
     def __init__(self, model) -> None:
         self.model = model
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self.model.encode(word), "<u4").tobytes()
+        found = self.model.encode(word) if word else [self.model.piece_to_id("▁")]
+        ids = self[word] = np.array(found, "<u4").tobytes()
         return ids
 
 

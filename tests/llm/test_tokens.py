@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from blendstream.llm import byte_pairs, token_alignment
 from tests.llm.test_texts import ODD, invented, table
 
-SPECIAL = ["x <|endoftext|> y", " <|endoftext|>", "<s> a </s><unk>", "a▁b", "ends in spaces   ", "  leads with two", "\ttab\r\n\r\nlines\x1f\x85",
+SPECIAL = ["x <|endoftext|> y", " <|endoftext|>", "<s> a </s><unk>", "a▁b", "ends in spaces   ", "ends in one ", "x  y ", "  leads with two", "\ttab\r\n\r\nlines\x1f\x85",
            "naïve café — “quotes” 漢字かな交じり文 🍓🍓", "a\x00b", "it's we'll I'd 1234567 !!!???", "new\n \n lines \n"]
 
 
