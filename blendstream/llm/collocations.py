@@ -6,6 +6,9 @@ prefixes are then added word by word.  One such table gives all that is needed:
 counter's entries are the phrases one word longer, its total is how often the
 prefix itself occurs, and its greatest entry shows whether a longer phrase
 covers the prefix.
+
+Most runs of words are too rare to matter.  They are found beforehand by counting
+hashes, which takes a few bytes for each run, and do not enter the counters.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +37,13 @@ BREAKS = bytes.maketrans(b".,;:!?\x0b\x0c\r", b"\n" * 9)
 TOKEN = re.compile(rb"[^ \t\n]+|\n")
 # The frequent phrases of a length are marked in a table of so many bits, at any size of the corpus.
 FILTER_BITS = 1 << 25
+# Before phrases are counted by their words, they are counted by short hashes.  Each task adds
+# up so many hashes at a time, and hands them on in ranges whose totals fit in 32 MB.
+HASHES_AT_ONCE = 1 << 22
+RANGE_BITS = 22
+HASH_BITS = 30
+# The rows of numbered words are megabytes long, and readers hold a whole row group in memory.
+ROWS_IN_GROUP = 16
 # Any odd number with many bits set spreads the hashes of word sequences.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 UNKNOWN = "und"
@@ -54,10 +65,30 @@ def phrase_hashes(start: np.ndarray, words: np.ndarray, length: int) -> np.ndarr
     return found
 
 
+def shortened(hashes: np.ndarray) -> np.ndarray:
+    return hashes >> np.uint64(64 - HASH_BITS)
+
+
 def places(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Where short hashes are marked in a table of ``bits``."""
     return (hashes % np.uint64(bits)).astype(np.int64)
 
 
+def marked(marks: np.ndarray, start: np.ndarray, words: np.ndarray, length: int) -> np.ndarray:
+    """Whether the ``length`` words from each place on are marked in ``marks``."""
+    place = places(shortened(phrase_hashes(start, words, length)), 8 * len(marks))
+    return (marks[place >> 3] >> (place & 7) & 1).astype(bool)
+
+
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32 as bytes, all first bytes first, so that the zeros of small numbers compress well."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: pa.Scalar) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data.as_buffer(), np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def numbered_words(docs: DataFrame) -> DataFrame:
     """The words of ``docs`` (lang, text) in order, as numbers: one row for each language of each few megabytes.
 
@@ -79,14 +110,74 @@ def numbered_words(docs: DataFrame) -> DataFrame:
     return docs.select("lang", "text").mapInArrow(split, "lang string, words array<string>, codes array<int>")
 
 
-def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | None) -> DataFrame:
+def frequent_marks(numbered: DataFrame, length: int, least: int, size: int, shorter: np.ndarray | None) -> np.ndarray:
+    """One of ``size`` bits for each phrase of ``length`` words that occurs ``least`` times.
+
+    Phrases are counted by hash, and others may share a hash or bit, which only costs time.
+    Those with a part that ``shorter``, the marks of phrases one word shorter, lacks are left out.
+    """
+    marks = None if shorter is None else numbered.sparkSession.sparkContext.broadcast(shorter)
+
+    def hashes_of(lang: str, words: pa.Array, codes: np.ndarray) -> np.ndarray:
+        size = max(0, len(codes) - length)
+        inside, chosen = codes != words.index("\n").as_py(), np.ones(size, bool)
+        start, hashes = word_hashes([lang.encode()]), word_hashes(words.cast(pa.binary()).to_pylist())[codes]
+        for i in range(length):
+            chosen &= inside[i:i + size]
+        if marks is not None and size:
+            known = marked(marks.value, start, hashes, length - 1)
+            chosen &= known[:size] & known[1:size + 1]
+        return shortened(phrase_hashes(start, hashes, length)[chosen]).astype(np.uint32) if size else np.zeros(0, np.uint32)
+
+    def ranges(held: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, n = np.unique(np.concatenate(held), return_counts=True)
+        n = np.minimum(n, least)
+        starts = np.arange(0, 1 << HASH_BITS, 1 << RANGE_BITS)
+        cuts = [*np.searchsorted(hashes, starts.astype(np.uint32)), len(hashes)]
+        rows = [(start >> RANGE_BITS, packed(np.diff(hashes[i:j].astype(np.int64), prepend=start)), packed(n[i:j]))
+                for start, i, j in zip(starts.tolist(), cuts, cuts[1:]) if i < j]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                          ["range", "steps", "n"])
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
+        for batch in batches:
+            for lang, words, codes in zip(*(batch.column(c) for c in ("lang", "words", "codes"))):
+                held.append(hashes_of(lang.as_py(), words.values, codes.values.to_numpy().astype(np.int64)))
+                waiting += len(held[-1])
+                if waiting >= HASHES_AT_ONCE:
+                    yield ranges(held)
+                    held, waiting = [], 0
+        if waiting:
+            yield ranges(held)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(c) for c in ("range", "steps", "n"))))
+        for number, parts in groupby(rows, lambda row: row[0].as_py()):
+            totals = np.zeros(1 << RANGE_BITS, np.int64)
+            for _, steps, n in parts:
+                totals[np.cumsum(unpacked(steps), dtype=np.int64)] += unpacked(n)
+            found = np.flatnonzero(totals >= least).astype(np.uint64) + np.uint64(number << RANGE_BITS)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(places(found, size)))], ["place"])
+
+    found = numbered.mapInArrow(count, "range int, steps binary, n binary").repartition("range").sortWithinPartitions("range") \
+        .mapInArrow(add_up, "place long")
+    # A block of 32 bits is one number, so at most a million of them reach the driver.
+    blocks = found.groupBy(F.shiftright("place", 5).alias("block")) \
+        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(size // 32, np.uint32)
+    bits[blocks.column("block").to_numpy()] = blocks.column("bits").to_numpy()
+    return bits.view(np.uint8)
+
+
+def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | None = None, longer: np.ndarray | None = None) -> DataFrame:
     """How often each word follows each prefix of ``length`` words: lang, prefix, next and n.
 
     Only prefixes marked in ``frequent`` are counted.  The empty ``next`` takes all that
-    cannot make a frequent phrase, ends of pieces included, so that the counts of a
-    prefix add up to its own.
+    ``longer``, the marks of phrases one word longer, lacks, ends of pieces included, so that
+    the counts of a prefix add up to its own.
     """
-    marks = None if frequent is None else numbered.sparkSession.sparkContext.broadcast(frequent)
+    marks = None if frequent is None else numbered.sparkSession.sparkContext.broadcast((frequent, longer))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,12 +193,10 @@ def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | Non
         if marks is None:
             chosen &= follows
         elif size:
-            hashes = phrase_hashes(word_hashes([lang.encode()]), word_hashes(words.cast(pa.binary()).to_pylist())[codes], length)
-            place = places(hashes, 8 * len(marks.value))
-            known = (marks.value[place >> 3] >> (place & 7) & 1).astype(bool)
-            chosen &= known
+            start, hashes = word_hashes([lang.encode()]), word_hashes(words.cast(pa.binary()).to_pylist())[codes]
+            chosen &= marked(marks.value[0], start, hashes, length)
             # The last place has no phrase after it, and its next token ends the text.
-            follows = follows & np.append(known[1:], False)
+            follows = follows & np.append(marked(marks.value[1], start, hashes, length + 1), False)
         at = np.flatnonzero(chosen)
         keys = {f"w{i}": codes[at + i] for i in range(length)} or {"w0": np.zeros(len(at), np.int64)}
         rows = pa.table({**keys, "next": np.where(follows[at], codes[at + length], -1)})
@@ -127,35 +216,15 @@ def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | Non
         .groupBy("lang", "prefix", F.col("e.next").alias("next")).agg(F.sum("e.n").alias("n"))
 
 
-def frequent_marks(phrases: DataFrame, size: int) -> np.ndarray:
-    """One of ``size`` bits for each of ``phrases`` (lang, phrase), by hash; others may share it, which only costs time."""
-
-    def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = word_hashes(lang.encode() for lang in batch.column("lang").to_pylist())
-            split = [phrase.encode().split(b" ") for phrase in batch.column("phrase").to_pylist()]
-            for words in zip(*split):
-                found = found * MULTIPLIER + word_hashes(words)
-            yield pa.RecordBatch.from_arrays([pa.array(places(found, size))], ["place"])
-
-    # A block of 32 bits is one number, so at most a million of them reach the driver.
-    blocks = phrases.select("lang", "phrase").mapInArrow(mark, "place long").groupBy(F.shiftright("place", 5).alias("block")) \
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(place & 31 as int))")).alias("bits")).toArrow()
-    marks = np.zeros(size // 32, np.uint32)
-    marks[blocks.column("block").to_numpy()] = blocks.column("bits").to_numpy()
-    return marks.view(np.uint8)
-
-
 def phrase_stripes(docs: DataFrame, least: int, filter_bits: int) -> DataFrame:
     """The counters of all prefixes of up to four words that occur ``least`` times: lang, prefix, length, next, n."""
-    numbered = written(numbered_words(docs), "numbered-words")
-    found, frequent = [], None
-    for length in range(LONGEST_PHRASE):
-        stripes = written(count_followers(numbered, length, frequent), "phrase-counts")
-        found.append(stripes.withColumn("length", F.lit(length)))
-        if length < LONGEST_PHRASE - 1:
-            frequent = frequent_marks(stripes.where((F.col("n") >= least) & (F.col("next") != ""))
-                                      .select("lang", F.ltrim(F.concat_ws(" ", "prefix", "next"), F.lit(" ")).alias("phrase")), filter_bits)
+    numbered = written(numbered_words(docs), "numbered-words", {"parquet.block.row.count.limit": ROWS_IN_GROUP})
+    found, marks = [count_followers(numbered, 0)], frequent_marks(numbered, 1, least, filter_bits, None)
+    for length in range(1, LONGEST_PHRASE):
+        longer = frequent_marks(numbered, length + 1, least, filter_bits, marks)
+        found.append(count_followers(numbered, length, marks, longer))
+        marks = longer
+    found = [written(stripes, "phrase-counts").withColumn("length", F.lit(length)) for length, stripes in enumerate(found)]
     return reduce(DataFrame.unionAll, found)
 
 

@@ -27,14 +27,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, options: dict[str, int] | None = None) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and go on from the written table.
 
     For an intermediate that is used more than once: it is computed once, and a
-    lost executor re-reads it.
+    lost executor re-reads it.  ``options`` are those of the Parquet writer.
     """
     path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**(options or {})).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from blendstream.llm import collocations
+from blendstream.llm.common import written
 from tests.llm.test_texts import ODD, table
 
 
@@ -63,5 +65,27 @@ def test_scores_are_exact_beyond_64_bits(spark):
     assert row["s"] == 1000 * 9000000000 * 4000000000000 // (9000000001 * 3)
 
 
+def test_rare_phrases_do_not_enter_the_counters(spark):
+    """Every word here is frequent, but only one pair of them is."""
+    draw = random.Random(3)
+    common = [f"w{i}" for i in range(200)]
+    texts = [" ".join(draw.choices(common, k=50)) + ". left right" for _ in range(200)]
+    docs = table(spark, texts, lang=["en"] * len(texts))
+    pairs = collocations.phrase_stripes(docs, 20, collocations.FILTER_BITS).where("length = 1 and next != ''").collect()
+    assert [(r["prefix"], r["next"], r["n"]) for r in pairs] == [("left", "right", 200)]
+
+
+def test_readers_hold_few_rows_of_numbered_words(spark, monkeypatch):
+    """A reader decodes a whole row group at once, and each row may be megabytes long."""
+    kept = {}
+    monkeypatch.setattr(collocations, "written", lambda df, name, options=None: kept.setdefault(name, written(df, name, options)))
+    monkeypatch.setattr("blendstream.llm.common.SLICE_BYTES", 100)
+    docs = table(spark, ["some words"] * 200, lang=[f"l{i % 50}" for i in range(200)]).coalesce(1)
+    collocations.phrase_stripes(docs, 1000, 64)
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in kept["numbered-words"].inputFiles()]
+    sizes = [f.metadata.row_group(i).num_rows for f in files for i in range(f.metadata.num_row_groups)]
+    assert sum(sizes) > 16 >= max(sizes)
+
+
 def test_no_documents_give_no_phrases(spark):
     assert collocations.collocations(table(spark, ["a b"]).where("doc_id < 0")).count() == 0
