@@ -109,6 +109,7 @@ def stream_restocks(lines: DataFrame, opening: DataFrame, minimum: int = MIN_INV
         GroupStateTimeout.NoTimeout)
 
 
+ARRIVED_SCHEMA = "partition int, offset long, timestamp timestamp, transaction_time timestamp, product_id string, quantity int"
 # Lines that arrive within so many seconds are replayed by one task.
 ARRIVAL_BLOCK_SECONDS = 5
 # Room in the restocks topic for the messages of one micro-batch and partition.
@@ -122,7 +123,7 @@ def replay_arrivals(lines: DataFrame, opening: DataFrame, folder: str, checkpoin
     Like :func:`stream_restocks`, but a product may take up a large share of the stream:
     each micro-batch is replayed in blocks by many tasks, from the levels that the batch
     before it left.  ``lines`` are decoded purchases with the broker ``timestamp``.  Under
-    ``folder`` lie ``events``, ``topic`` (the restocks topic) and ``levels`` (the state), each with a
+    ``folder`` lie ``lines``, ``events``, ``topic`` (the restocks topic) and ``levels`` (the state), each with a
     folder per micro-batch, so a batch that is run again replaces its own rows.
     """
     spark = lines.sparkSession
@@ -134,7 +135,11 @@ def replay_arrivals(lines: DataFrame, opening: DataFrame, folder: str, checkpoin
         if saved:
             last = spark.read.schema("product_id string, level long").parquet(f"{folder}/levels/batch={saved[-1]:012d}")
             levels = levels.join(last, "product_id", "left").select("product_id", F.coalesce("level", "opening_level").alias("opening_level"))
-        moves = inventory_ledger(batch, levels, minimum, amount, ARRIVAL_BLOCK_SECONDS, ["timestamp", "partition", "offset"])
+        # The ledger reads its lines several times, and a batch decodes its messages anew each time.
+        batch.select("partition", "offset", "timestamp", "transaction_time", "product_id", "quantity") \
+            .write.mode("overwrite").parquet(f"{folder}/lines/{own}")
+        arrived = spark.read.schema(ARRIVED_SCHEMA).parquet(f"{folder}/lines/{own}")
+        moves = inventory_ledger(arrived, levels, minimum, amount, ARRIVAL_BLOCK_SECONDS, ["timestamp", "partition", "offset"])
         moves.write.mode("overwrite").parquet(f"{folder}/moves/{own}")
         moves = spark.read.schema(LEDGER_SCHEMA).parquet(f"{folder}/moves/{own}")
         events = restock_events(moves, amount)

@@ -68,6 +68,27 @@ def test_stream_restocks_match_arrival_order_replay(spark, sf001, scratch_dir):
     assert row_set(published.select(columns).collect()) == row_set(events.select(columns).collect())
 
 
+def test_restocks_read_each_arrived_line_once(spark, scratch_dir):
+    """Decoding the messages is most of the work, and the ledger needs the lines several times."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    times = ", ".join(f"{c} timestamp" for c in ("timestamp", "transaction_time"))
+    schema = f"partition int, offset long, {times}, product_id string, quantity int"
+    rows = spark.range(20).selectExpr("0 partition", "id offset", "timestamp_seconds(id) timestamp", "timestamp_seconds(id) transaction_time",
+                                      "'P1' product_id", "1 quantity")
+    rows.write.parquet(f"{scratch_dir}/lines")
+    lines = spark.readStream.schema(schema).parquet(f"{scratch_dir}/lines").mapInArrow(count, schema)
+    opening = spark.createDataFrame([("P1", 12)], "product_id string, opening_level long")
+    restocks.replay_arrivals(lines, opening, f"{scratch_dir}/out", f"{scratch_dir}/ck", available_now=True).awaitTermination()
+    assert seen.value == 20
+    assert [r["existing_level"] for r in restocks.read_restocks(spark, f"{scratch_dir}/out").orderBy("offset").collect()] == [10, 10]
+
+
 def test_ingested_table_has_each_message_once(spark, sf001, scratch_dir):
     folder = _split_topic(spark, sf001, scratch_dir)
     spec = jobs.TableSpec("purchases_test", jobs.PURCHASES_TABLE_COLUMNS, "transaction_time", f"{scratch_dir}/table")
