@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from blendstream.operators import inventory
 from blendstream.operators.inventory import (
     Policy, add_step, closing_stock, compare_restock_policies, hourly_stock_position, inventory_ledger, made_after,
     restock_events, stock_below_zero_lines,
@@ -48,8 +49,17 @@ def test_worked_example(spark):
     assert [(b["offset"], b["level_after"], b["restocked"]) for b in below] == [(3, -2, True)]
 
 
+@pytest.fixture()
+def small_batches(spark):
+    """Blocks then go on from one Arrow batch to the next."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("at_once", [0, 60])
 @pytest.mark.parametrize("returns", [[], [-1, -2, -30]])
-def test_matches_replay_across_many_blocks(spark, returns):
+def test_matches_replay_across_many_blocks(spark, small_batches, returns, at_once):
     rng = random.Random(7)
     per_product = {f"P{i}": [rng.choice([1, 1, 1, 2, 3, 8, 25, 40, *returns]) for _ in range(rng.randint(1, 120))]
                    for i in range(5)}
@@ -57,7 +67,7 @@ def test_matches_replay_across_many_blocks(spark, returns):
     lines = _lines(spark, per_product)
     opening = spark.createDataFrame(list(openings.items()), "product_id string, opening_level long")
     # Short blocks force many blocks per product, exercising the carried totals.
-    ledger = inventory_ledger(lines, opening, block_seconds=30).collect()
+    ledger = inventory_ledger(lines, opening, block_seconds=30, at_once=at_once).collect()
     by_product = {}
     for r in sorted(ledger, key=lambda r: r["offset"]):
         by_product.setdefault(r["product_id"], []).append(
@@ -70,6 +80,15 @@ def test_matches_replay_across_many_blocks(spark, returns):
         assert closing[p]["units_sold"] == sum(qs)
 
 
+def test_only_products_with_many_lines_are_cut_into_blocks(spark):
+    """A block costs a summary, so a catalog of many slow sellers must not have one for every hour."""
+    lines = _lines(spark, {"SLOW": [1] * 5, "HOT": [1] * 6}, step_seconds=3600)
+    opening = spark.createDataFrame([("SLOW", 14), ("HOT", 14)], "product_id string, opening_level long")
+    stocked = inventory._stocked_lines(lines, opening, inventory.LINE_ORDER, at_once=5)
+    rows = inventory._with_restocks_before(stocked, [Policy()], 3600, inventory.LINE_ORDER).select("product_id", "block").distinct().collect()
+    assert sorted(r["product_id"] for r in rows) == ["HOT"] * 6 + ["SLOW"]
+
+
 def test_block_summary_gives_the_restocks_for_any_start():
     rng = random.Random(5)
     for _ in range(300):
@@ -84,14 +103,15 @@ def test_block_summary_gives_the_restocks_for_any_start():
             assert made_after(steps, start) == made
 
 
-def test_policies_match_one_replay_each(spark):
+@pytest.mark.parametrize("at_once", [0, 60])
+def test_policies_match_one_replay_each(spark, at_once):
     """Made-up sales with returns, over many blocks."""
     rng = random.Random(9)
     per_product = {f"P{i}": [rng.choice([1, 2, 3, 30, -4]) for _ in range(60)] for i in range(4)}
     openings = {**{p: rng.randint(-5, 60) for p in per_product}, "UNSOLD": 7}
     policies = [Policy(m, a) for m in (5, 20) for a in (10, 30)]
     opening = spark.createDataFrame(list(openings.items()), "product_id string, opening_level long")
-    rows = compare_restock_policies(_lines(spark, per_product), opening, policies, block_seconds=30).collect()
+    rows = compare_restock_policies(_lines(spark, per_product), opening, policies, block_seconds=30, at_once=at_once).collect()
     expected = []
     for minimum, amount in policies:
         steps = {p: replay(openings[p], q, minimum, amount) for p, q in per_product.items()}
