@@ -8,8 +8,9 @@ suffix of the text before a word predicts it, smoothed with what shorter ones pr
 The logarithm of such a prediction is a sum over the word sequences that end at the
 word: each either corrects the prediction of a shorter one or adds nothing.  So the
 tree is a table of sequences and gains, of any size.  A text's score is the sum of the
-gains of its sequences, looked up by a join; only the most common ones, whose number has
-a fixed bound, are looked up where the texts are read.
+gains of its sequences.  The most common ones, whose number has a fixed bound, are looked
+up where the texts are read.  For the others, texts and tree are brought together by
+ranges of keys, many texts in a row.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ PRIOR = 5.0
 LOOKED_UP = 2_000_000
 # Sequences are marked in a table of so many bits, at any size of the corpus.
 MARK_BITS = 1 << 26
+# Rare sequences are looked up in groups that stand for about so many tokens of training text each.
+TOKENS_PER_GROUP = 1 << 20
 # White space is never part of a word, so it can stand for a text's start and end.
 START, END = (np.uint64(xxhash.xxh3_64_intdigest(mark)) for mark in (b" ", b"\n"))
 START_KEY = int(START.astype(np.int64))
@@ -78,19 +81,19 @@ def sequence_keys(stream: np.ndarray, length: int) -> np.ndarray:
 
 
 def marks_of(keys: DataFrame) -> np.ndarray:
-    """A bit for each ``key``; other keys may share it, which only costs time."""
+    """Two bits of a block for each ``key``; other keys may share both, which only costs time."""
     place = F.col("key").bitwiseAND(MARK_BITS - 1)
     # A block of 64 bits is one number, so at most a million of them reach the driver.
     blocks = keys.groupBy(F.shiftright(place, 6).alias("block")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toArrow()
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int)) | shiftleft(1L, cast(shiftright(key, 26) & 63 as int))")).alias("bits")).toArrow()
     marks = np.zeros(MARK_BITS // 64, np.int64)
     marks[blocks.column("block").to_numpy()] = blocks.column("bits").to_numpy()
     return marks.view(np.uint64)
 
 
 def marked(marks: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    place = keys & np.uint64(MARK_BITS - 1)
-    return (marks[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+    block = marks[(keys & np.uint64(MARK_BITS - 1)) >> np.uint64(6)]
+    return (block >> (keys & np.uint64(63)) & block >> (keys >> np.uint64(26) & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def follower_counts(docs: DataFrame, length: int, contexts: DataFrame | None = None, endings: DataFrame | None = None) -> DataFrame:
@@ -110,7 +113,10 @@ def follower_counts(docs: DataFrame, length: int, contexts: DataFrame | None = N
                 context[1:] = shorter[:-1]
                 chosen = (before >= length) & marked(shared.value[0], context) & marked(shared.value[1], shorter)
                 context, stream = context[chosen], stream[chosen]
-            _, first, times = np.unique(extended(context, stream), return_index=True, return_counts=True)
+            keys = extended(context, stream)
+            order = np.argsort(keys)
+            starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+            first, times = order[starts], np.diff(starts, append=len(keys))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(context[first].view(np.int64)), pa.array(stream[first].view(np.int64)), pa.array(times)], ["context", "next", "n"])
 
@@ -157,13 +163,80 @@ def suffix_tree(training: DataFrame) -> tuple[DataFrame, int, int]:
     return written(tree, "suffix-tree"), total, distinct
 
 
-def most_common(tree: DataFrame, count: int) -> DataFrame:
-    """The most common sequences of ``tree``: all that occur at least so often that they are ``count`` or fewer."""
+def split_by_count(tree: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The most common sequences of ``tree``, all that occur at least so often that they are ``count`` or fewer, and the rest."""
     size = F.floor(F.log2("n") * 8)
     # A few hundred sizes, whatever the corpus.
     sizes = tree.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("sequences")).orderBy(F.desc("size")).collect()
     taken = np.cumsum([r["sequences"] for r in sizes]) <= count
-    return tree.where(size >= min((r["size"] for r, fits in zip(sizes, taken) if fits), default=1 << 20))
+    least = min((r["size"] for r, fits in zip(sizes, taken) if fits), default=1 << 20)
+    return tree.where(size >= least), tree.where(size < least)
+
+
+def found_in(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``keys`` are among ``sorted_keys``, and their places there.  Keys in order are found fastest."""
+    place = np.searchsorted(sorted_keys, keys)
+    here = np.zeros(len(keys), bool)
+    inside = place < len(sorted_keys)
+    here[inside] = sorted_keys[place[inside]] == keys[inside]
+    return here, place[here]
+
+
+def steps(numbers: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Lists of ascending numbers, cut at ``cuts``, as differences: these are small and compress well."""
+    found = np.diff(numbers, prepend=0)
+    starts = cuts[:-1][np.diff(cuts) > 0]
+    found[starts] = numbers[starts]
+    return found
+
+
+def stepped(lists: pa.ChunkedArray) -> np.ndarray:
+    """The numbers of all lists of ``steps``."""
+    lists = lists.combine_chunks()
+    sizes = lists.value_lengths().to_numpy()
+    sums = np.concatenate([[0], np.cumsum(lists.flatten().to_numpy())])
+    return sums[1:] - np.repeat(sums[np.cumsum(sizes) - sizes], sizes)
+
+
+def rare_sums(texts: DataFrame, tree: DataFrame, groups: int) -> DataFrame:
+    """What the keys in ``rare`` add to each ``row`` of ``texts``, as ``tree`` has it: more_known, more_plain and more_gain.
+
+    A text has hundreds of such keys.  They travel as arrays, each with those that many
+    texts have in one of ``groups`` groups of keys, and what they add returns the same way.
+    """
+
+    def by_group(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare, rows = batch.column("rare"), batch.column("row").to_numpy()
+            keys, owners = rare.flatten().to_numpy(), np.repeat(rows, rare.value_lengths().to_numpy())
+            group = keys % groups
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(groups + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(groups)), pa.array(np.repeat(rows[:1], groups)), pa.ListArray.from_arrays(cuts, pa.array(keys[order])),
+                 pa.ListArray.from_arrays(cuts, pa.array(steps(owners[order], cuts)))], ["group", "batch", "keys", "rows"])
+
+    def look_up(asked: pa.Table, part: pa.Table) -> pa.Table:
+        part = part.sort_by("key")
+        known, uses, gains = (part.column(c).to_numpy() for c in ("key", "uses", "gain"))
+        lists = asked.column("keys").combine_chunks()
+        keys, rows = lists.flatten().to_numpy(), stepped(asked.column("rows"))
+        here, place = found_in(known, keys)
+        cuts = np.concatenate([[0], np.cumsum(here)])[np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])].astype(np.int32)
+        return pa.table([asked.column("batch"), *(pa.ListArray.from_arrays(cuts, pa.array(c)) for c in (steps(rows[here], cuts), uses[place], gains[place]))],
+                        ["batch", "rows", "uses", "gains"])
+
+    def add_up(found: pa.Table) -> pa.Table:
+        uses, gains = (found.column(c).combine_chunks().flatten().to_numpy() for c in ("uses", "gains"))
+        row, of = np.unique(stepped(found.column("rows")), return_inverse=True)
+        return pa.table([pa.array(row), *(pa.array(np.bincount(of, w, len(row)).astype(float)) for w in (uses > 0, np.log10(uses + 1.0), gains))],
+                        ["row", "more_known", "more_plain", "more_gain"])
+
+    asked = texts.where(F.size("rare") > 0).select("row", "rare").mapInArrow(
+        by_group, "group long, batch long, keys array<long>, rows array<long>").where(F.size("keys") > 0)
+    return asked.groupBy("group").cogroup(tree.select(F.pmod("key", F.lit(groups)).alias("group"), "key", "uses", "gain").groupBy("group")) \
+        .applyInArrow(look_up, "batch long, rows array<long>, uses array<long>, gains array<double>") \
+        .groupBy("batch").applyInArrow(add_up, "row long, more_known double, more_plain double, more_gain double")
 
 
 def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -179,15 +252,13 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     Other columns are ignored.
     """
     tree, total, distinct = suffix_tree(training)
-    common = most_common(tree, LOOKED_UP).orderBy("key").toArrow()
+    often, seldom = split_by_count(tree, LOOKED_UP)
+    common = often.orderBy("key").toArrow()
     shared = docs.sparkSession.sparkContext.broadcast(
         (marks_of(tree.where("uses = 0")), *(common.column(c).to_numpy() for c in ("key", "uses", "gain"))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks, known, uses, gains = shared.value
-        # A last place for keys beyond all known ones.
-        known, gains = np.append(known, np.iinfo(np.int64).max), np.append(gains, 0)
-        uses = np.append(uses, 0)
         plain = np.log10(uses + 1.0)
         row = TaskContext.get().partitionId() << 40
         for batch, texts in text_slices(batches):
@@ -203,9 +274,10 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
                 keys.append(ending[chosen].view(np.int64))
                 owners.append(text[chosen])
             key, owner = np.concatenate(keys), np.concatenate(owners)
-            place = np.searchsorted(known[:-1], key)
-            here = known[place] == key
-            at, of = place[here], owner[here]
+            order = np.argsort(key)
+            key, owner = key[order], owner[order]
+            here, at = found_in(known, key)
+            of = owner[here]
             # The other sequences, text by text.
             order = np.argsort(owner[~here], kind="stable")
             rare = np.concatenate([[0], np.cumsum(np.bincount(owner[~here], minlength=count))]).astype(np.int32)
@@ -219,13 +291,10 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     scored = written(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         score, "row long, doc_id long, n_tokens long, n_known long, plain double, gain double, rare array<long>"), "scored-texts")
-    # Sequences too rare to be looked up in every task get their gains by a join.
-    rare = scored.select("row", F.explode("rare").alias("key")).join(tree.drop("n"), "key").groupBy("row").agg(
-        F.count_if(F.col("uses") > 0).alias("more_known"), F.sum(F.log10(F.col("uses") + 1)).alias("more_plain"),
-        F.sum("gain").alias("more_gain"))
+    rare = rare_sums(scored, seldom, 1 + total // TOKENS_PER_GROUP)
     base = F.col("plain") + F.coalesce("more_plain", F.lit(0.0)) - F.col("n_tokens") * float(np.log10(total + distinct + 1))
     return scored.join(rare, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        "doc_id", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0.0)).cast("long")).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), base.alias("base_score"),
         (base + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))
 

@@ -266,6 +266,23 @@ def test_tree_predicts_unseen_texts_better_than_word_counts(spark):
     assert sum(r["score"] for r in rows) > 0.85 * sum(r["base_score"] for r in rows)
 
 
+def test_few_foreign_sequences_are_looked_up(spark):
+    """Three million marked sequences must not let many others through."""
+    marks = language_model.marks_of(spark.range(3_000_000).selectExpr("xxhash64(id) as key"))
+    own, others = (np.array([r["key"] for r in spark.range(start, start + 20_000).selectExpr("xxhash64(id) as key").collect()]).view(np.uint64)
+                   for start in (0, 5_000_000))
+    assert language_model.marked(marks, own).all() and language_model.marked(marks, others).mean() < 0.02
+
+
+def test_rare_sequences_travel_in_arrays(spark):
+    """However many rare keys texts have, there is one row for each text and what its keys add."""
+    texts = spark.createDataFrame([(1, [5, 5, 7, -8]), (1 << 40, [5, 9]), (3, []), (4, [6])], "row long, rare array<long>")
+    tree = spark.createDataFrame([(5, 9, 0.0), (7, 0, 0.5), (-8, 0, -2.0), (10, 99, 1.0)], "key long, uses long, gain double")
+    for groups in (1, 3, 50):
+        found = {r["row"]: tuple(r)[1:] for r in language_model.rare_sums(texts, tree, groups).collect()}
+        assert found == {1: (2, 2, -1.5), 1 << 40: (1, 1, 0)}
+
+
 def test_contexts_are_kept_however_large_the_corpus(spark):
     often, seldom = "a a a a a a a a " * 40_000, "b c " * 60
     tree, total, _ = language_model.suffix_tree(table(spark, [often, seldom]))
