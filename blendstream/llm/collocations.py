@@ -3,9 +3,8 @@
 Counting follows the stripes pattern: every prefix, a run of words, keys a counter
 of the words that follow it.  Workers count their own texts; the counters of equal
 prefixes are then added word by word.  One such table gives all that is needed: a
-counter's entries are the phrases one word longer, its total is how often the
-prefix itself occurs, and its greatest entry shows whether a longer phrase
-covers the prefix.
+counter's entries are the phrases one word longer, which are the parts of longer
+ones in turn, and its greatest entry shows whether a longer phrase covers the prefix.
 
 Most runs of words are too rare to matter.  They are found beforehand by counting
 hashes, which takes a few bytes for each run, and do not enter the counters.
@@ -170,14 +169,12 @@ def frequent_marks(numbered: DataFrame, length: int, least: int, size: int, shor
     return bits.view(np.uint8)
 
 
-def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | None = None, longer: np.ndarray | None = None) -> DataFrame:
+def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | None = None) -> DataFrame:
     """How often each word follows each prefix of ``length`` words: lang, prefix, next and n.
 
-    Only prefixes marked in ``frequent`` are counted.  The empty ``next`` takes all that
-    ``longer``, the marks of phrases one word longer, lacks, ends of pieces included, so that
-    the counts of a prefix add up to its own.
+    With ``frequent``, the marks of phrases one word longer than the prefix, only those are counted.
     """
-    marks = None if frequent is None else numbered.sparkSession.sparkContext.broadcast((frequent, longer))
+    marks = None if frequent is None else numbered.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,30 +183,25 @@ def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | Non
 
     def stripes_of(lang: str, words: pa.Array, codes: np.ndarray) -> pa.RecordBatch:
         inside = codes != words.index("\n").as_py()
+        # The last code is a line end, so every other place has a next one.
         size = max(0, len(codes) - length)
-        chosen, follows = np.ones(size, bool), inside[length:]
-        for i in range(length):
+        chosen = np.ones(size, bool)
+        for i in range(length + 1):
             chosen &= inside[i:i + size]
-        if marks is None:
-            chosen &= follows
-        elif size:
+        if marks is not None and size > 1:
             start, hashes = word_hashes([lang.encode()]), word_hashes(words.cast(pa.binary()).to_pylist())[codes]
-            chosen &= marked(marks.value[0], start, hashes, length)
-            # The last place has no phrase after it, and its next token ends the text.
-            follows = follows & np.append(marked(marks.value[1], start, hashes, length + 1), False)
+            chosen[:-1] &= marked(marks.value, start, hashes, length + 1)
         at = np.flatnonzero(chosen)
         keys = {f"w{i}": codes[at + i] for i in range(length)} or {"w0": np.zeros(len(at), np.int64)}
-        rows = pa.table({**keys, "next": np.where(follows[at], codes[at + length], -1)})
+        rows = pa.table({**keys, "next": codes[at + length]})
         rows = rows.group_by([*keys, "next"], use_threads=False).aggregate([([], "count_all")])
         stripes = rows.group_by(list(keys), use_threads=False).aggregate([("next", "list"), ("count_all", "list")])
         prefix = [words.take(stripes.column(f"w{i}").combine_chunks()) for i in range(length)]
         following, counts = (stripes.column(c).combine_chunks() for c in ("next_list", "count_all_list"))
-        code = following.flatten()
-        named = pc.fill_null(words.take(pc.if_else(pc.less(code, 0), None, code)), "")
         return pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(stripes), pa.string()),
              pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(stripes), pa.string()),
-             pa.ListArray.from_arrays(following.offsets, named), counts], ["lang", "prefix", "next", "n"])
+             pa.ListArray.from_arrays(following.offsets, words.take(following.flatten())), counts], ["lang", "prefix", "next", "n"])
 
     stripes = numbered.mapInArrow(count, "lang string, prefix string, next array<string>, n array<long>")
     return stripes.select("lang", "prefix", F.explode(F.arrays_zip("next", "n")).alias("e")) \
@@ -217,13 +209,16 @@ def count_followers(numbered: DataFrame, length: int, frequent: np.ndarray | Non
 
 
 def phrase_stripes(docs: DataFrame, least: int, filter_bits: int) -> DataFrame:
-    """The counters of all prefixes of up to four words that occur ``least`` times: lang, prefix, length, next, n."""
+    """The counters of all prefixes of up to four words: lang, prefix, length, next, n.
+
+    Those of the empty prefix, single words, are complete.  The others hold all phrases that
+    occur ``least`` times, and perhaps some that do not.
+    """
     numbered = written(numbered_words(docs), "numbered-words", {"parquet.block.row.count.limit": ROWS_IN_GROUP})
     found, marks = [count_followers(numbered, 0)], frequent_marks(numbered, 1, least, filter_bits, None)
     for length in range(1, LONGEST_PHRASE):
-        longer = frequent_marks(numbered, length + 1, least, filter_bits, marks)
-        found.append(count_followers(numbered, length, marks, longer))
-        marks = longer
+        marks = frequent_marks(numbered, length + 1, least, filter_bits, marks)
+        found.append(count_followers(numbered, length, marks))
     found = [written(stripes, "phrase-counts").withColumn("length", F.lit(length)) for length, stripes in enumerate(found)]
     return reduce(DataFrame.unionAll, found)
 
@@ -242,27 +237,24 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, count: int = PHRASES
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"), F.col("text").cast("string"))
     stripes = phrase_stripes(texts, least, filter_bits)
-    follows = F.col("next") != ""
-    totals = written(stripes.groupBy("lang", "length", F.col("prefix").alias("phrase")).agg(
-        F.sum("n").alias("f"), F.max(F.when(follows, F.col("n"))).alias("longer")).where(F.col("f") >= least), "phrase-totals")
-    candidates = written(stripes.where(follows & (F.col("length") > 0) & (F.col("n") >= least)).select(
-        "lang", F.concat_ws(" ", "prefix", "next").alias("phrase"), F.col("n").alias("a"), (F.col("length") + 1).alias("size")),
-        "phrase-candidates")
-
-    covered_right = totals.where((F.col("length") > 1) & (F.col("longer") >= F.col("f"))).select("lang", "phrase")
-    after_first = F.expr("substr(phrase, instr(phrase, ' ') + 1)")
-    covered_left = candidates.where(F.col("size") > 2).groupBy("lang", after_first.alias("phrase")).agg(F.max("a").alias("longer"))
-    left = candidates.join(covered_right, ["lang", "phrase"], "left_anti").join(covered_left, ["lang", "phrase"], "left") \
-        .where(F.coalesce(F.col("longer") < F.col("a"), F.lit(True))).drop("longer")
+    frequent = written(stripes.where(F.col("n") >= least).select(
+        "lang", F.when(F.col("length") > 0, F.concat_ws(" ", "prefix", "next")).otherwise(F.col("next")).alias("phrase"),
+        F.col("n").alias("a"), (F.col("length") + 1).alias("size")), "frequent-phrases")
+    candidates = frequent.where(F.col("size") > 1)
+
+    # The longest parts of a phrase lack its first or its last word.
+    parts = F.array(F.expr("substr(phrase, instr(phrase, ' ') + 1)"), F.expr("substring_index(phrase, ' ', size - 1)"))
+    covered = candidates.where(F.col("size") > 2).select("lang", F.explode(parts).alias("phrase"), "a") \
+        .groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
+    left = candidates.join(covered, ["lang", "phrase"], "left").where(F.coalesce(F.col("longer") < F.col("a"), F.lit(True))).drop("longer")
 
     cuts = left.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))) \
         .withColumn("first", F.expr("substring_index(phrase, ' ', k)")) \
         .withColumn("rest", F.expr("substring_index(phrase, ' ', k - size)"))
-    part = totals.where(F.col("length") > 0)
     # One row per language.
-    words = totals.where(F.col("length") == 0).select("lang", F.col("f").alias("n"))
-    scored = cuts.join(part.select("lang", F.col("phrase").alias("first"), F.col("f").alias("l")), ["lang", "first"]) \
-        .join(part.select("lang", F.col("phrase").alias("rest"), F.col("f").alias("r")), ["lang", "rest"]) \
+    words = stripes.where(F.col("length") == 0).groupBy("lang").agg(F.sum("n").alias("n"))
+    scored = cuts.join(frequent.select("lang", F.col("phrase").alias("first"), F.col("a").alias("l")), ["lang", "first"]) \
+        .join(frequent.select("lang", F.col("phrase").alias("rest"), F.col("a").alias("r")), ["lang", "rest"]) \
         .join(words, "lang") \
         .withColumn("score", F.expr(SCORE))
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))

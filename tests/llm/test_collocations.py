@@ -75,6 +75,13 @@ def test_rare_phrases_do_not_enter_the_counters(spark):
     assert [(r["prefix"], r["next"], r["n"]) for r in pairs] == [("left", "right", 200)]
 
 
+def test_counters_hold_frequent_phrases_only(spark):
+    """A frequent word before rare ones needs no counter: its own count is known from single words."""
+    docs = table(spark, [f"often w{i}" for i in range(200)] + ["left right"] * 50, lang=["en"] * 250)
+    pairs = collocations.phrase_stripes(docs, 20, collocations.FILTER_BITS).where("length > 0").collect()
+    assert [(r["prefix"], r["next"], r["n"]) for r in pairs] == [("left", "right", 50)]
+
+
 def test_readers_hold_few_rows_of_numbered_words(spark, monkeypatch):
     """A reader decodes a whole row group at once, and each row may be megabytes long."""
     kept = {}
