@@ -89,6 +89,38 @@ def test_only_products_with_many_lines_are_cut_into_blocks(spark):
     assert sorted(r["product_id"] for r in rows) == ["HOT"] * 6 + ["SLOW"]
 
 
+def test_all_sales_are_shuffled_once_and_those_of_best_sellers_once_more(spark):
+    opening = spark.createDataFrame([("P", 14)], "product_id string, opening_level long")
+    plan = inventory_ledger(_lines(spark, {"P": [1] * 5}), opening)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "REPARTITION_BY_COL" in line]
+    # The third shuffle holds one summary for each block of a best seller.
+    assert ["block#" in line for line in shuffles].count(True) == 2 and len(shuffles) == 3
+
+
+def test_a_short_list_of_best_sellers_changes_no_level(spark, monkeypatch):
+    monkeypatch.setattr(inventory, "MOST_CUT", 1)
+    sold = {"HOT": [1, 3, 20] * 4, "WARM": [2, 9] * 4, "SLOW": [5]}
+    lines = _lines(spark, sold, step_seconds=1800)
+    opening = spark.createDataFrame([(p, 14) for p in sold], "product_id string, opening_level long")
+    stocked = inventory._stocked_lines(lines, opening, inventory.LINE_ORDER, at_once=5)
+    rows = inventory._with_restocks_before(stocked, [Policy()], 3600, inventory.LINE_ORDER).select("product_id", "block").distinct().collect()
+    assert sorted(r["product_id"] for r in rows) == ["HOT"] * 6 + ["SLOW", "WARM"]
+    ledger = inventory_ledger(lines, opening, at_once=5).orderBy("offset").collect()
+    assert [(r["level_before"], r["level_after_sale"], r["restocked"], r["level_after"]) for r in ledger] == \
+        [step for quantities in sold.values() for step in replay(14, quantities)]
+
+
+@pytest.mark.parametrize("at_once, levels_before", [(60, [(1, 11), (1, 23), (9, 14)]), (0, [(1, 11), (1, 14)])])
+def test_sales_without_product_or_time_and_repeated_sales(spark, at_once, levels_before):
+    """Sales without a time come first, or are left out where a product is cut into blocks by time."""
+    time = dt.datetime(2026, 3, 2, 8)
+    rows = [(0, 1, "P", time, "a", 3), (0, 1, "P", time, "a", 3), (0, 2, None, time, "b", 1), (0, 9, "P", None, "c", 3)]
+    lines = spark.createDataFrame(rows, _lines(spark, {"P": [1]}).schema)
+    opening = spark.createDataFrame([("P", 14), (None, 5)], "product_id string, opening_level long")
+    ledger = inventory_ledger(lines, opening, at_once=at_once).collect()
+    assert sorted((r["offset"], r["level_before"]) for r in ledger) == levels_before
+
+
 def test_block_summary_gives_the_restocks_for_any_start():
     rng = random.Random(5)
     for _ in range(300):
