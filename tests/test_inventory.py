@@ -165,6 +165,28 @@ def test_hourly_levels_carry_over_quiet_hours(spark):
         *[("UNSOLD", h, 5) for h in (9, 10, 11, 12)]]
 
 
+def test_hours_without_sales_are_filled_in_after_the_last_shuffle(spark):
+    opening = spark.createDataFrame([("P", 14)], "product_id string, opening_level long")
+    ledger = inventory_ledger(_lines(spark, {"P": [3]}), opening)
+    plan = hourly_stock_position(ledger, opening, "2026-03-02 08:00:00", "2026-03-02 12:00:00")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
+def test_hourly_levels_of_odd_sales(spark):
+    """Made-up sales: one without a time, which counts from the start, a repeated one, and one of a product that is not asked for."""
+    time = dt.datetime(2026, 3, 2, 8, 30)
+    changes = [("P", None, 20, 17), ("P", time, 17, 15), ("P", time, 17, 15), ("OTHER", time, 9, 8)]
+    ledger = spark.createDataFrame(changes, "product_id string, transaction_time timestamp, level_before long, level_after long")
+    opening = spark.createDataFrame([("P", 20), (None, 5)], "product_id string, opening_level long")
+    levels = lambda lines, *period: sorted((str(r["product_id"]), r["hour_end"].hour, r["stock_level"])
+                                           for r in hourly_stock_position(lines, opening, *period).collect())
+    day = "2026-03-02"
+    assert levels(ledger, f"{day} 07:00:00", f"{day} 10:00:00") == [
+        ("None", 8, 5), ("None", 9, 5), ("None", 10, 5), ("P", 8, 17), ("P", 9, 13), ("P", 10, 13)]
+    assert levels(ledger.where("false"), f"{day} 07:00:00", f"{day} 08:00:00") == [("None", 8, 5), ("P", 8, 20)]
+    assert levels(ledger, f"{day} 07:00:00", f"{day} 07:00:00") == []
+
+
 def test_lines_without_opening_stock_are_ignored(spark):
     lines = _lines(spark, {"P": [1], "UNKNOWN": [2]})
     opening = spark.createDataFrame([("P", 20), ("UNSOLD", 5)], "product_id string, opening_level long")
