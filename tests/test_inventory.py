@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import random
 
 import pytest
@@ -12,6 +13,8 @@ from blendstream.operators.inventory import (
     Policy, add_step, closing_stock, compare_restock_policies, hourly_stock_position, inventory_ledger, made_after,
     restock_events, stock_below_zero_lines,
 )
+from blendstream.plans import batch
+from tests.helpers import messages
 
 
 def replay(opening, quantities, minimum=10, amount=15):
@@ -208,3 +211,20 @@ def test_vectorised_replay_matches_recurrence():
     # Negative quantities (returns) fall back to the plain recurrence.
     after_sale, after, restocked = replay_levels(12, [5, -10, 3], 10, 15)
     assert list(after) == [22, 32, 29] and list(restocked) == [True, False, False]
+
+
+def test_reconciliation_of_landed_logs_shuffles_sales_once_by_block(spark, scratch_dir):
+    """Made-up logs, with an unreadable message, a repeated one and a restock of a product without sales."""
+    time = "2026-03-02 08:00:00"
+    sale = {"transaction_time": time, "transaction_id": "a", "product_id": "P", "price": 1.5, "quantity": 5, "total_purchase": 7.5}
+    restock = {"event_time": time, "product_id": "P", "existing_level": 9, "stock_quantity": 20, "new_level": 29}
+    logs = {"product": ("shop.products", [{"event_time": time, "product_id": "P", "inventory_level": 14}]),
+            "purchase": ("shop.purchases", [sale, None, {**sale, "product_id": None}]),
+            "restock": ("shop.restocks", [restock, {**restock, "product_id": "UNSOLD"}])}
+    for name, (topic, payloads) in logs.items():
+        log = messages(spark, [json.dumps(p) if p else "{" for p in payloads], topic)
+        log.unionAll(log.limit(1)).write.parquet(f"{scratch_dir}/{name}_messages.parquet")
+    found = batch.restock_reconciliation(spark, scratch_dir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "REPARTITION_BY_COL" in line and "block#" in line]) == 2
+    assert sorted(map(tuple, found.collect())) == [("P", 1, 20, 1, 15, 5), ("UNSOLD", 1, 20, 0, 0, 20)]
